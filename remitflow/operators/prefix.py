@@ -53,10 +53,19 @@ def bucket_width(df: DataFrame, order: str | Column, minimum: int = 64) -> int:
     return max(minimum, math.isqrt(int(hi) - int(lo) + 1) + 1)
 
 
-def width_for_span(lo: int | None, hi: int | None, minimum: int = 64) -> int:
+def width_for_span(lo: int | None, hi: int | None, minimum: int = 64, rows: int | None = None) -> int:
+    """Bucket width for an order span ``[lo, hi]``.
+
+    Without a row count it is the square root of the span. With ``rows`` it
+    is ``span / sqrt(rows)``, so that a sparse order key (gaps between
+    values) still gives about ``sqrt(rows)`` buckets of ``sqrt(rows)`` rows.
+    """
     if lo is None or hi is None:
         return minimum
-    return max(minimum, math.isqrt(int(hi) - int(lo) + 1) + 1)
+    span = int(hi) - int(lo) + 1
+    if rows:
+        return max(minimum, span // max(1, math.isqrt(int(rows))) + 1)
+    return max(minimum, math.isqrt(span) + 1)
 
 
 def _level1(kind: str, v: Column, w) -> Column:
@@ -113,13 +122,16 @@ def running(
     aggs: list[Running],
     width: int,
     inclusive: bool = True,
+    null_safe: bool = True,
 ) -> DataFrame:
     """Add running aggregates over rows of the same partition in ``order``.
 
     ``order`` must be a long that is unique within a partition value (the
     frame is row based). With ``inclusive`` the current row counts, else only
     the rows before it. Sums and counts of no rows are 0; max, min and last of
-    no rows are null. ``last`` is the last non-null value.
+    no rows are null. ``last`` is the last non-null value. Pass
+    ``null_safe=False`` when the partition columns are never null: the
+    join back then reuses the partitioning of the first window.
     """
     o = F.col(order) if isinstance(order, str) else order
     d = df.withColumn(ORDER, o.cast("long")).withColumn(
@@ -156,7 +168,8 @@ def running(
     )
     cond = F.col(BUCKET) == F.col("__pfx_kb")
     for p in partition_by:
-        cond = cond & F.col(p).eqNullSafe(F.col(keyed[p]))
+        same = F.col(p).eqNullSafe(F.col(keyed[p])) if null_safe else F.col(p) == F.col(keyed[p])
+        cond = cond & same
     joined = d.join(prior, cond, "left")
     out = joined
     for a in aggs:
