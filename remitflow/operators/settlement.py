@@ -341,6 +341,27 @@ def _round(state: DataFrame, width: int) -> DataFrame:
     return mid.where(~U).select(*cols).unionByName(decided)
 
 
+def run_fixpoint(state: DataFrame, width: int, max_rounds: int | None = None, tail_rows: int = TAIL_ROWS):
+    """Iterate rounds until no row is undecided; returns the final state and the round count.
+
+    ``state`` columns: seq, acct_s, acct_r, amount, open_s, self, key, exp, st.
+    """
+    state = reliable_checkpoint(state)
+    rounds = 0
+    while True:
+        undecided = state.where(F.col("st") == "U").count()
+        if undecided == 0:
+            break
+        if rounds >= 1 and undecided <= tail_rows:
+            state = reliable_checkpoint(_tail(state, width))
+            break
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"settlement did not converge in {max_rounds} rounds")
+        state = reliable_checkpoint(_round(state, width))
+        rounds += 1
+    return state, rounds
+
+
 def settle(
     requests: DataFrame,
     accounts: DataFrame,
@@ -414,19 +435,7 @@ def settle(
         F.when(F.col("purger"), F.col("exp")).alias("exp"),
         F.when(F.col("carried_dup"), F.lit("N")).otherwise(F.lit("U")).alias("st"),
     )
-    state = reliable_checkpoint(state)
-    rounds = 0
-    while True:
-        undecided = state.where(F.col("st") == "U").count()
-        if undecided == 0:
-            break
-        if rounds >= 1 and undecided <= tail_rows:
-            state = reliable_checkpoint(_tail(state, width))
-            break
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"settlement did not converge in {max_rounds} rounds")
-        state = reliable_checkpoint(_round(state, width))
-        rounds += 1
+    state, rounds = run_fixpoint(state, width, max_rounds, tail_rows)
 
     accepted = state.where(F.col("st") == "A").select("seq", F.lit(True).alias("accepted"))
     d = r.join(accepted, "seq", "left").withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
