@@ -75,6 +75,9 @@ class SettleOptions:
     mode. ``per_node``: balances are kept per (node, account), as in the
     distributed deployment where each node holds its own account table.
     ``use_claims``: start from the carried-over deduplication store.
+    ``modes``: settle the stream once per listed mode in the same run (each
+    request forced to that mode, separate balances and claims per mode); the
+    decisions then hold one row per (mode, seq).
     """
 
     mode: str | None = None
@@ -82,6 +85,7 @@ class SettleOptions:
     use_claims: bool = True
     dedup_window_ms: int = config.DEDUP_WINDOW_MS
     max_event_age_ms: int = config.MAX_EVENT_AGE_MS
+    modes: tuple[str, ...] | None = None
 
 
 @dataclass
@@ -100,12 +104,29 @@ class Settlement:
     rounds: int
 
 
-def _ledger_key(node: str, account: str, per_node: bool):
-    if per_node:
-        return F.when(F.col(account).isNotNull(), F.concat_ws("\u0001", F.col(node), F.col(account)))
+def _ledger_key(node: str, account: str, opts: SettleOptions):
+    parts = ([F.col("mode")] if opts.modes else []) + ([F.col(node)] if opts.per_node else [])
+    if parts:
+        return F.when(F.col(account).isNotNull(), F.concat_ws("\u0001", *parts, F.col(account)))
     return F.col(account)
 
 
+def _per_mode_copies(requests: DataFrame, modes: tuple[str, ...]) -> DataFrame:
+    """One copy of every request per mode, ordered by ``seq * k + mode index``.
+
+    The order within a mode is the arrival order, so the copies of all modes
+    settle in one fixpoint run; balances and claims are kept apart by mode.
+    """
+    k = len(modes)
+    names = F.array(*[F.lit(m) for m in modes])
+    return (
+        requests.withColumn("__mode_i", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
+        .withColumn("mode", F.element_at(names, F.col("__mode_i") + 1))
+        .withColumn("seq", F.col("seq") * k + F.col("__mode_i"))
+        .drop("__mode_i")
+    )
+
+
 def annotate(requests: DataFrame, proc_nodes: DataFrame, toggles: DataFrame, opts: SettleOptions) -> DataFrame:
     """Per-row facts that do not depend on other rows' outcomes."""
     mode = F.lit(opts.mode) if opts.mode else normalize_mode("mode")
@@ -156,8 +177,8 @@ def _with_accounts(r: DataFrame, accounts: DataFrame, opts: SettleOptions) -> Da
         r.join(s, "sender_account", "left")
         .join(rc, "receiver_account", "left")
         .withColumn("has_accounts", F.col("open_s").isNotNull() & F.col("known_r").isNotNull())
-        .withColumn("acct_s", _ledger_key("node_id", "sender_account", opts.per_node))
-        .withColumn("acct_r", _ledger_key("node_id", "receiver_account", opts.per_node))
+        .withColumn("acct_s", _ledger_key("node_id", "sender_account", opts))
+        .withColumn("acct_r", _ledger_key("node_id", "receiver_account", opts))
         .drop("known_r")
     )
 
@@ -378,6 +399,8 @@ def settle(
     deduplication store (ignored unless ``opts.use_claims``).
     """
     W = opts.dedup_window_ms
+    if opts.modes:
+        requests = _per_mode_copies(requests, opts.modes)
     r = annotate(requests, proc_nodes, toggles, opts)
     r = _with_accounts(r, accounts, opts)
     r = reliable_checkpoint(r)
@@ -463,9 +486,14 @@ def settle(
         .when(F.col("accepted"), F.lit(None).cast("string"))
         .otherwise(F.lit(INSUFFICIENT_FUNDS))
     )
-    decisions = reliable_checkpoint(
-        d.withColumn("status", status).withColumn("reason", reason).drop("max_a", "accepted")
-    )
+    d = d.withColumn("status", status).withColumn("reason", reason).drop("max_a", "accepted")
+    if opts.modes:
+        k = len(opts.modes)
+        for c in ("seq", "exp", "c_exp"):
+            back = ((F.col(c) - F.pmod(F.col(c), F.lit(k))) / F.lit(k)).cast("long")
+            d = d.withColumn(c, F.when(F.col(c) >= F.lit(NEVER), F.col(c)).otherwise(back))
+        width = width // k + 1
+    decisions = reliable_checkpoint(d)
 
     run_claims = decisions.where(
         (F.col("status") == SUCCESS) & (F.col("mode") == config.EOS) & F.col("key").isNotNull() & (F.col("exp") >= NEVER)

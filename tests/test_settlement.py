@@ -159,3 +159,15 @@ def test_event_time_ttl_dedup_matches_model(spark):
             store[key] = et
             heapq.heappush(heap, (et, key))
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_both_modes_in_one_run_equal_separate_runs(spark, folder):
+    base = data_dir(folder)
+    both = _spark_run(spark, base, SettleOptions(modes=("ALO", "EOS"), use_claims=False))
+    got = {(r.mode, r.seq): (r.status, r.reason) for r in both.decisions.select("mode", "seq", "status", "reason").collect()}
+    want = {}
+    for mode in ("ALO", "EOS"):
+        one = _spark_run(spark, base, SettleOptions(mode=mode, use_claims=False))
+        want.update({(mode, r.seq): (r.status, r.reason) for r in one.decisions.select("seq", "status", "reason").collect()})
+    assert got == want
