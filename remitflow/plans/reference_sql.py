@@ -196,3 +196,98 @@ PROCESSOR_CHECKPOINT_SQL = f"""{_REQ},
 s AS (SELECT max({_ET}) AS last_event_time_ms, count(DISTINCT {_ET} - ({_ET} % 10000)) AS windows_persisted FROM r)
 SELECT m.mode, s.last_event_time_ms, s.last_event_time_ms - 2000 AS watermark_ms, s.windows_persisted
 FROM (VALUES ('ALO'), ('EOS')) m(mode), s"""
+
+# Java String.hashCode: 31*h + unit over UTF-16 code units (a character outside
+# the Basic Multilingual Plane is two surrogate units), wrapped to 32 bits.
+_UTF16_UNITS = (
+    "flatten(list_transform(string_split({c}, ''), lambda ch: CASE WHEN unicode(ch) > 65535 "
+    "THEN [55296 + ((unicode(ch) - 65536) >> 10), 56320 + ((unicode(ch) - 65536) & 1023)] "
+    "ELSE [unicode(ch)] END))"
+)
+_HASH32 = "list_reduce({units}, lambda h, u: (h * 31 + u) % 4294967296, 0::BIGINT)"
+
+
+def _java_hash(c: str) -> str:
+    h = _HASH32.format(units=_UTF16_UNITS.format(c=c))
+    return f"(CASE WHEN {h} >= 2147483648 THEN {h} - 4294967296 ELSE {h} END)"
+
+
+GATEWAY_ROUTE_SQL = f"""{_REQ},
+k AS (SELECT seq, node_id, idempotency_key,
+  {_has_text('node_id')} AS explicit, {_has_text('idempotency_key')} AS keyed FROM r),
+rr AS (SELECT seq, row_number() OVER (ORDER BY seq) - 1 AS turn FROM k WHERE NOT explicit AND NOT keyed)
+SELECT k.seq,
+  CASE WHEN explicit THEN node_id
+       WHEN keyed THEN ['NODE_A', 'NODE_B', 'NODE_C'][((({_java_hash('idempotency_key')}) % 3 + 3) % 3) + 1]
+       ELSE ['NODE_A', 'NODE_B', 'NODE_C'][(rr.turn % 3) + 1] END AS target_node
+FROM k LEFT JOIN rr ON rr.seq = k.seq"""
+
+EXPAND_RETRIES_SQL = f"""{_REQ}
+SELECT seq, i::INTEGER AS attempt, ['NODE_A', 'NODE_B', 'NODE_C'][((i - 1) % 3) + 1] AS node_id,
+  {_ET} + (i - 1) * 250 AS event_time_ms, (i - 1)::INTEGER AS retry_count,
+  CASE WHEN i = 1 OR NOT {_has_text('idempotency_key')} THEN 'SUCCESS' ELSE 'DUPLICATE_REJECTED' END AS status
+FROM r, generate_series(1, 3) g(i)
+WHERE coalesce(retry_count, 0) = 0"""
+
+NODE_FAILURE_IMPACT_SQL = f"""{_REQ},
+t AS (SELECT DISTINCT toggle_id, node_id, toggled_at_ms FROM node_toggles),
+q AS (SELECT seq, amount, processing_time_ms,
+  CASE WHEN {_has_text('node_id')} THEN node_id ELSE 'NODE_A' END AS node FROM r
+  WHERE {_has_text('sender_account')} AND {_has_text('receiver_account')} AND coalesce(amount > 0, false)),
+s AS (SELECT q.*, n.status AS roster,
+  (SELECT count(*) FROM t WHERE t.node_id = q.node AND t.toggled_at_ms <= q.processing_time_ms) AS flips
+  FROM q JOIN processing_nodes n ON n.node_id = q.node)
+SELECT node AS node_id, count(*) AS refused, sum(amount) AS refused_amount FROM s
+WHERE (CASE WHEN flips % 2 = 0 THEN roster WHEN roster = 'ACTIVE' THEN 'FAILED' ELSE 'ACTIVE' END) = 'FAILED'
+GROUP BY node"""
+
+# Payment command fields: camelCase name, snake_case name.
+_COMMAND_FIELDS = (
+    ("senderAccount", "sender_account"),
+    ("receiverAccount", "receiver_account"),
+    ("amount", "amount"),
+    ("nodeId", "node_id"),
+    ("mode", "mode"),
+    ("idempotencyKey", "idempotency_key"),
+    ("retryCount", "retry_count"),
+    ("eventTimeMs", "event_time_ms"),
+)
+
+
+def _json_field(camel: str, snake: str) -> str:
+    """Text of a field under either spelling; the spelling written later in the body wins."""
+    a = f"json_extract_string(body, '$.{camel}')"
+    if camel == snake:
+        return a
+    b = f"json_extract_string(body, '$.{snake}')"
+
+    def last(name: str) -> str:
+        return (
+            f"(CASE WHEN regexp_matches(body, '\"{name}\"\\s*:') "
+            f"THEN length(body) - length(regexp_replace(body, '(?s)^.*\"{name}\"\\s*:', '')) ELSE 0 END)"
+        )
+
+    return f"(CASE WHEN {a} IS NULL THEN {b} WHEN {b} IS NULL THEN {a} WHEN {last(snake)} > {last(camel)} THEN {b} ELSE {a} END)"
+
+
+INGEST_MESSAGES_SQL = (
+    "WITH m AS (SELECT msg_id, received_ms, body, "
+    "coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END, false) AS ok FROM payment_messages),\n"
+    "p AS (SELECT msg_id, "
+    + ", ".join(f"{_json_field(c, s)} AS {s}" for c, s in _COMMAND_FIELDS)
+    + " FROM m WHERE ok),\n"
+    "f AS (SELECT m.msg_id, m.received_ms, m.ok, "
+    + ", ".join(f"p.{s}" for _, s in _COMMAND_FIELDS)
+    + " FROM m LEFT JOIN p ON p.msg_id = m.msg_id),\n"
+    "t AS (SELECT msg_id, ok, sender_account, receiver_account, "
+    "try_cast(round(try_cast(amount AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS amount, node_id, "
+    "CASE WHEN upper(mode) = 'ALO' THEN 'ALO' ELSE 'EOS' END AS mode, idempotency_key, "
+    "coalesce(try_cast(retry_count AS INTEGER), 0) AS retry_count, "
+    "coalesce(try_cast(event_time_ms AS BIGINT), received_ms) AS event_time_ms FROM f),\n"
+    "v AS (SELECT *, CASE WHEN NOT ok THEN 'PARSE_ERROR' "
+    f"WHEN NOT {_has_text('sender_account')} THEN 'MISSING_SENDER' "
+    f"WHEN NOT {_has_text('receiver_account')} THEN 'MISSING_RECEIVER' "
+    "WHEN NOT coalesce(amount > 0, false) THEN 'BAD_AMOUNT' END AS reason FROM t)\n"
+    "SELECT msg_id, sender_account, receiver_account, amount, node_id, mode, idempotency_key, "
+    "retry_count, event_time_ms, reason IS NULL AS valid, reason FROM v"
+)
