@@ -93,6 +93,34 @@ def gateway_balances(spark: SparkSession, base: str) -> DataFrame:
     return b.join(up.select("node_id"), "node_id", "left_semi").select("account_id", "balance")
 
 
+def gateway_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Gateway dashboard totals: each reachable node's counters summed.
+
+    In the distributed deployment every node keeps its own requests,
+    transactions and journal, so the gateway adds up the counters of the
+    configured nodes it can reach (a node failed at the end of the span, or
+    missing from the roster, adds nothing). The deduplication store is shared,
+    so its size is counted once, and the gateway reports no journal overhead.
+    """
+    st = context.settled(spark, base, context.PER_NODE)
+    final = nodes.final_status(table(spark, base, "processing_nodes"), table(spark, base, "node_toggles"))
+    # at most the gateway's three configured nodes
+    reachable = nodes.gateway_roster(final).where(F.col("status") == nodes.ACTIVE).select("node_id")
+    d = st.decisions.join(F.broadcast(reachable), "node_id", "left_semi")
+    ok = F.col("status") == S.SUCCESS
+    eos_ok = ok & (F.col("mode") == config.EOS)
+    totals = d.agg(
+        F.count(F.lit(1)).alias("total_requests"),
+        F.count_if(ok).alias("processed"),
+        F.count_if(F.col("status") == S.DUPLICATE_REJECTED).alias("duplicates"),
+        F.count_if(ok).alias("transactions"),
+        F.count_if(eos_ok).alias("wal_entries"),
+        F.count_if(eos_ok).alias("wal_committed"),
+    )
+    size = st.claims.count()
+    return totals.select("*", F.lit(size).cast("long").alias("dedup_size"), F.lit(0.0).alias("wal_overhead_pct"))
+
+
 def balance_invariants(spark: SparkSession, base: str) -> DataFrame:
     """Money conserved, no balance below its floor, one live success per key."""
     st = _stream(spark, base)

@@ -171,3 +171,29 @@ def test_both_modes_in_one_run_equal_separate_runs(spark, folder):
         one = _spark_run(spark, base, SettleOptions(mode=mode, use_claims=False))
         want.update({(mode, r.seq): (r.status, r.reason) for r in one.decisions.select("seq", "status", "reason").collect()})
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_gateway_stats_sum_reachable_nodes(spark, folder):
+    from remitflow.plans import settlement as plans
+
+    base = data_dir(folder)
+    reqs, accounts, roster, toggles, claims = sm.load_inputs(None, base)
+    want, _, store = sm.settle(reqs, accounts, roster, toggles, claims, per_node=True)
+    flips = {}
+    for t in {(t["toggle_id"], t["node_id"]) for t in toggles}:
+        flips[t[1]] = flips.get(t[1], 0) + 1
+    up = set()
+    for node, status in roster.items():
+        st = status if flips.get(node, 0) % 2 == 0 else ("FAILED" if status == "ACTIVE" else "ACTIVE")
+        if st == "ACTIVE" and node in ("NODE_A", "NODE_B", "NODE_C"):
+            up.add(node)
+    rows = [r for r in sm.distinct_by_seq(reqs) if (r["node_id"] if sm.has_text(r["node_id"]) else "NODE_A") in up]
+    ok = [r for r in rows if want[r["seq"]][0] == "SUCCESS"]
+    got = plans.gateway_stats(spark, base).first()
+    assert got.total_requests == len(rows)
+    assert got.processed == got.transactions == len(ok)
+    assert got.duplicates == sum(1 for r in rows if want[r["seq"]][0] == "DUPLICATE_REJECTED")
+    assert got.wal_entries == got.wal_committed == sum(1 for r in ok if sm.norm_mode(r["mode"]) == "EOS")
+    assert got.dedup_size == len(store)
+    assert got.wal_overhead_pct == 0.0
