@@ -6,7 +6,7 @@ The settlement is computed once per session and options (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitflow import config
@@ -283,6 +283,9 @@ def top_receivers(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     agg = ok.groupBy("receiver_account").agg(
         F.sum("amount").cast("decimal(38,2)").alias("inflow"), F.count(F.lit(1)).alias("transfers")
     )
-    top = agg.orderBy(F.desc("inflow"), "receiver_account").limit(n).collect()
-    rows = [(i + 1, r["receiver_account"], r["inflow"], r["transfers"]) for i, r in enumerate(top)]
-    return spark.createDataFrame(rows, "rank int, receiver_account string, inflow decimal(38,2), transfers bigint")
+    order = [F.desc("inflow"), F.col("receiver_account")]
+    # the ranking window sees only the n rows left by the top-k
+    top = agg.orderBy(*order).limit(n)
+    return top.select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "receiver_account", "inflow", "transfers"
+    ).orderBy("rank")
