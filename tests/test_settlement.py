@@ -197,3 +197,23 @@ def test_gateway_stats_sum_reachable_nodes(spark, folder):
     assert got.wal_entries == got.wal_committed == sum(1 for r in ok if sm.norm_mode(r["mode"]) == "EOS")
     assert got.dedup_size == len(store)
     assert got.wal_overhead_pct == 0.0
+
+
+def test_written_run_equals_reports_and_survives_replay(spark, tmp_path):
+    from remitflow.plans import settlement as plans
+
+    base = data_dir("odd")
+    out = str(tmp_path / "run")
+
+    def snapshot(paths):
+        return {n: sorted(map(tuple, spark.read.parquet(p).collect()), key=repr) for n, p in paths.items()}
+
+    first = snapshot(plans.write_settlement(spark, base, out, 7))
+    again = snapshot(plans.write_settlement(spark, base, out, 7))
+    assert first == again
+    assert len(first["transactions"]) == plans.payment_transactions(spark, base).count()
+    assert len(first["journal"]) == plans.transfer_journal(spark, base).count()
+    assert len(first["balances"]) == plans.closing_balances(spark, base).count()
+    decided = {r.seq: r.status for r in plans.settle_payment_stream(spark, base).collect()}
+    assert {r[0] for r in first["quarantine"]} == {s for s, st in decided.items() if st == "REJECTED"}
+    assert len(first["requests"]) == len(decided)
