@@ -409,13 +409,12 @@ def settle(
 
     purgers = r.where(F.col("purger")).select(F.col("seq").alias("s_pos"), F.col("et").alias("s_val"))
     claimer = F.col("purger") & F.col("key").isNotNull() & F.col("has_accounts")
-    exp_rows = claim_expiry(
-        purgers,
-        r.where(claimer).select(F.col("seq").alias("qid"), F.col("seq").alias("q_pos"), (F.col("et") + W).alias("q_thr")),
-        width,
-        "long",
-    ).withColumnRenamed("qid", "seq")
-
+    # claims of this run's requests ("r" + seq) and carried claims ("c" + key) in one lookup
+    asks = r.where(claimer).select(
+        F.concat(F.lit("r"), F.col("seq").cast("string")).alias("qid"),
+        F.col("seq").alias("q_pos"),
+        (F.col("et") + W).alias("q_thr"),
+    )
     if claims is not None and opts.use_claims and (opts.mode != config.ALO):
         carried = claims.select(
             F.col("idempotency_key").alias("ckey"),
@@ -424,15 +423,21 @@ def settle(
             F.col("event_time_ms").alias("c_et"),
             F.col("processed_ms").alias("c_processed_ms"),
         )
-        cexp = claim_expiry(
-            purgers,
-            carried.select(F.col("ckey").alias("qid"), F.lit(None).cast("long").alias("q_pos"), (F.col("c_et") + W).alias("q_thr")),
-            width,
-            "string",
+        asks = asks.unionByName(
+            carried.select(
+                F.concat(F.lit("c"), F.col("ckey")).alias("qid"),
+                F.lit(None).cast("long").alias("q_pos"),
+                (F.col("c_et") + W).alias("q_thr"),
+            )
         )
-        carried = reliable_checkpoint(carried.join(cexp.withColumnRenamed("qid", "ckey"), "ckey", "left"))
     else:
         carried = None
+    hits = reliable_checkpoint(claim_expiry(purgers, asks, width, "string"))
+    tag, rest = F.substring(F.col("qid"), 1, 1), F.expr("substring(qid, 2)")
+    exp_rows = hits.where(tag == F.lit("r")).select(rest.cast("long").alias("seq"), "exp")
+    if carried is not None:
+        cexp = hits.where(tag == F.lit("c")).select(rest.alias("ckey"), "exp")
+        carried = reliable_checkpoint(carried.join(cexp, "ckey", "left"))
 
     r = r.join(exp_rows, "seq", "left")
     if carried is not None:
