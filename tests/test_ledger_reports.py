@@ -139,3 +139,38 @@ def test_payload_mismatch_duplicates(spark, stream_run):
             holder[r["key"]] = r
     got = {r.seq: (r.winner_seq, r.diff) for r in plans.payload_mismatch_duplicates(spark, base).collect()}
     assert got == want
+
+
+def test_result_codes_and_counts(spark, stream_run):
+    base, rows, _, status, _ = stream_run
+    bad_input = {"INVALID", "UNKNOWN_NODE", "STALE", "UNKNOWN_ACCOUNT"}
+    want_codes = {
+        r["seq"]: 503 if status[r["seq"]][1] == "NODE_FAILED" else 400 if status[r["seq"]][1] in bad_input else 200
+        for r in rows
+    }
+    assert {r.seq: r.code for r in plans.result_codes(spark, base).collect()} == want_codes
+
+    import pyarrow.parquet as pq
+
+    want_counts: dict[tuple, int] = {}
+    for r in rows:
+        k = ("REQUEST", status[r["seq"]][0])
+        want_counts[k] = want_counts.get(k, 0) + 1
+    for st in pq.read_table(f"{base}/wal_journal.parquet", columns=["status"]).column(0).to_pylist():
+        want_counts[("WAL", st)] = want_counts.get(("WAL", st), 0) + 1
+    assert {(r.source, r.status): r.n for r in plans.status_counts(spark, base).collect()} == want_counts
+
+    want_nodes: dict[str, list] = {}
+    for r in rows:
+        st, reason = status[r["seq"]]
+        if st in ("SUCCESS", "DUPLICATE_REJECTED") or reason == "INSUFFICIENT_FUNDS":
+            node = r["node_id"] if sm.has_text(r["node_id"]) else "NODE_A"
+            c = want_nodes.setdefault(node, [0, 0, 0, 0])
+            c[0] += 1
+            c[1] += st == "SUCCESS"
+            c[2] += st == "DUPLICATE_REJECTED"
+            c[3] += reason == "INSUFFICIENT_FUNDS"
+    got_nodes = {
+        r.node_id: [r.processed, r.success, r.duplicates, r.funds_errors] for r in plans.node_processed_counts(spark, base).collect()
+    }
+    assert got_nodes == want_nodes
