@@ -49,23 +49,47 @@ def normalize_mode(spark: SparkSession, base: str) -> DataFrame:
     return requests(spark, base).select("seq", "mode", mode_expr("mode").alias("mode_norm"))
 
 
+def _generated_key(salt: int):
+    """``AUTO-<seq>-<16 hex>``: unique among generated keys because ``seq`` is,
+    and the same on every run because it is derived from the row."""
+    digest = F.sha2(
+        F.concat_ws("|", F.col("seq").cast("string"), F.coalesce(F.col("request_id"), F.lit("")), F.lit(str(salt))), 256
+    )
+    return F.concat(F.lit("AUTO-"), F.col("seq").cast("string"), F.lit("-"), F.substring(digest, 1, 16))
+
+
 def fill_request_defaults(spark: SparkSession, base: str) -> DataFrame:
     """Usable event time, retry count, node and key for every request.
 
-    A missing key becomes ``AUTO-<seq>-<hash>``: derived from the request, so
-    reruns give the same key, and unique because ``seq`` is.
+    A missing key is generated from the request, so reruns give the same key.
+    Generated keys that happen to equal a key of the data (checked with a
+    semi join, normally none) are derived again with the next salt until none
+    does, so every generated key differs from every other key.
     """
     r = requests(spark, base)
-    generated = F.concat(
-        F.lit("AUTO-"), F.col("seq").cast("string"), F.lit("-"),
-        F.substring(F.sha2(F.concat_ws("|", F.col("seq").cast("string"), F.coalesce(F.col("request_id"), F.lit(""))), 256), 1, 16),
-    )
-    return r.select(
+    keyed = has_text("idempotency_key")
+    given = r.where(keyed).select(F.col("idempotency_key").alias("gen_key")).distinct()
+    missing = r.where(~keyed).select("seq", "request_id")
+    salt = 0
+    fixed = None
+    todo = missing
+    while True:
+        cand = todo.withColumn("gen_key", _generated_key(salt))
+        clash = cand.join(given, "gen_key", "left_semi").select("seq")
+        if clash.limit(1).count() == 0:
+            done = cand.select("seq", "gen_key")
+            fixed = done if fixed is None else fixed.unionByName(done)
+            break
+        done = cand.join(clash, "seq", "left_anti").select("seq", "gen_key")
+        fixed = done if fixed is None else fixed.unionByName(done)
+        todo = todo.join(clash, "seq", "left_semi")
+        salt += 1
+    return r.join(fixed, "seq", "left").select(
         "seq",
         event_time().alias("event_time_ms"),
         F.coalesce(F.col("retry_count"), F.lit(0)).alias("retry_count"),
         text_or("node_id", config.DEFAULT_NODE).alias("node_id"),
-        F.when(has_text("idempotency_key"), F.col("idempotency_key")).otherwise(generated).alias("idempotency_key"),
+        F.when(keyed, F.col("idempotency_key")).otherwise(F.col("gen_key")).alias("idempotency_key"),
     )
 
 

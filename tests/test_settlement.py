@@ -217,3 +217,4 @@ def test_written_run_equals_reports_and_survives_replay(spark, tmp_path):
     decided = {r.seq: r.status for r in plans.settle_payment_stream(spark, base).collect()}
     assert {r[0] for r in first["quarantine"]} == {s for s, st in decided.items() if st == "REJECTED"}
     assert len(first["requests"]) == len(decided)
+
