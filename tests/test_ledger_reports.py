@@ -174,3 +174,46 @@ def test_result_codes_and_counts(spark, stream_run):
         r.node_id: [r.processed, r.success, r.duplicates, r.funds_errors] for r in plans.node_processed_counts(spark, base).collect()
     }
     assert got_nodes == want_nodes
+
+
+def test_postings_and_transactions(spark, stream_run):
+    base, rows, _, status, _ = stream_run
+    ok = [r for r in rows if status[r["seq"]][0] == "SUCCESS"]
+    want_post = set()
+    for r in ok:
+        want_post.add((r["seq"], r["sender_account"], "DEBIT", -r["amount"]))
+        want_post.add((r["seq"], r["receiver_account"], "CREDIT", r["amount"]))
+    got_post = [(p.seq, p.account_id, p.side, p.delta) for p in plans.ledger_postings(spark, base).collect()]
+    assert len(got_post) == 2 * len(ok) and set(got_post) == want_post
+
+    txns = plans.payment_transactions(spark, base).collect()
+    assert len({t.transaction_id for t in txns}) == len(txns) == len(ok)
+    by_request = {r["request_id"]: r for r in ok}
+    got_txn = {t.payment_request_id: t for t in txns}
+    assert got_txn.keys() == by_request.keys()
+    for rid, t in got_txn.items():
+        r = by_request[rid]
+        node = r["node_id"] if sm.has_text(r["node_id"]) else "NODE_A"
+        assert (t.sender_account, t.receiver_account, t.amount, t.node_id, t.executed_ms) == (
+            r["sender_account"], r["receiver_account"], r["amount"], node, r["processing_time_ms"]
+        )
+        if r["key"] is not None:
+            assert t.idempotency_key == (r["key"] if r["mode_n"] == "EOS" else r["key"] + "_alo")
+    again = {t.payment_request_id: t.transaction_id for t in plans.payment_transactions(spark, base).collect()}
+    assert again == {t.payment_request_id: t.transaction_id for t in txns}
+
+
+def test_per_node_balances(spark, stream_run):
+    base, _, accounts, _, _ = stream_run
+    reqs, accounts, roster, toggles, claims = sm.load_inputs(None, base)
+    _, balances, _ = sm.settle(reqs, accounts, roster, toggles, claims, per_node=True)
+    want = {(n, a): balances.get((n, a), opening) for n in ("NODE_A", "NODE_B", "NODE_C") for a, opening in accounts.items()}
+    got = {(r.node_id, r.account_id): r.balance for r in plans.per_node_balances(spark, base).collect()}
+    assert got == want
+
+
+def test_balance_invariants_hold(spark, stream_run):
+    base, _, accounts, _, _ = stream_run
+    got = plans.balance_invariants(spark, base).first()
+    assert got.opening_total == got.closing_total == sum(accounts.values())
+    assert (got.below_floor, got.double_claims) == (0, 0)
