@@ -32,3 +32,52 @@ def test_generated_keys_avoid_existing_keys(spark, tmp_path):
     assert len(set(out.values())) == 4
     again = {r.seq: r.idempotency_key for r in plans.fill_request_defaults(spark, folder).collect()}
     assert again == out
+
+
+def _distinct_requests(base):
+    import pyarrow.parquet as pq
+
+    seen = {}
+    for r in pq.read_table(f"{base}/payment_requests.parquet").to_pylist():
+        seen[r["seq"]] = r
+    for r in seen.values():
+        r["et"] = r["event_time_ms"] if r["event_time_ms"] is not None else r["processing_time_ms"]
+    return list(seen.values())
+
+
+def test_approx_latency_percentiles_keep_their_rank_bound(spark):
+    import math
+
+    from conftest import data_dir
+
+    base = data_dir("sf0.01")
+    groups: dict[int, list] = {}
+    for r in _distinct_requests(base):
+        groups.setdefault(r["et"] - r["et"] % 10000, []).append(r["elapsed_ms"])
+    got = {r.window_start_ms: r for r in plans.approx_latency_percentiles(spark, base).collect()}
+    assert got.keys() == groups.keys()
+    for ws, vals in groups.items():
+        g = got[ws]
+        assert g.n == len(vals)
+        v = sorted(x for x in vals if x is not None)
+        for q, est in ((0.5, g.p50_ms), (0.95, g.p95_ms), (0.99, g.p99_ms)):
+            target = math.ceil(q * len(v))
+            ranks = [i + 1 for i, x in enumerate(v) if x == est]
+            assert ranks and min(abs(k - target) for k in ranks) <= math.ceil(0.01 * len(v))
+
+
+def test_approx_distinct_keys_within_error(spark):
+    from conftest import data_dir
+
+    base = data_dir("sf0.01")
+    hours: dict[int, list] = {}
+    for r in _distinct_requests(base):
+        hours.setdefault(r["et"] - r["et"] % 3_600_000, []).append(r["idempotency_key"])
+    got = {r.hour_start_ms: r for r in plans.approx_distinct_keys(spark, base).collect()}
+    assert got.keys() == hours.keys()
+    close = 0
+    for h, keys in hours.items():
+        assert got[h].requests == len(keys)
+        exact = len({k for k in keys if k is not None})
+        close += abs(got[h].estimated_keys - exact) <= 0.05 * exact
+    assert close >= 0.95 * len(hours)
