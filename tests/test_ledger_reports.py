@@ -217,3 +217,62 @@ def test_balance_invariants_hold(spark, stream_run):
     got = plans.balance_invariants(spark, base).first()
     assert got.opening_total == got.closing_total == sum(accounts.values())
     assert (got.below_floor, got.double_claims) == (0, 0)
+
+
+def test_claim_store_stats_and_node_report(spark, stream_run):
+    import pyarrow.parquet as pq
+
+    base, rows, _, status, _ = stream_run
+    reqs, accounts, roster, toggles, claims = sm.load_inputs(None, base)
+    _, _, store = sm.settle(reqs, accounts, roster, toggles, claims)
+    carried = {c["idempotency_key"]: c for c in pq.read_table(f"{base}/dedup_claims.parquet").to_pylist()}
+    last_claim = {}
+    for r in rows:
+        if status[r["seq"]][0] == "SUCCESS" and r["mode_n"] == "EOS" and r["key"] is not None:
+            last_claim[r["key"]] = r
+    want_store = {}
+    for k in store:
+        r = last_claim.get(k)
+        if r is not None:
+            node = r["node_id"] if sm.has_text(r["node_id"]) else "NODE_A"
+            r_et = r["event_time_ms"] if r["event_time_ms"] is not None else r["processing_time_ms"]
+            want_store[k] = ("SUCCESS", node, r_et, r["processing_time_ms"])
+        else:
+            c = carried[k]
+            want_store[k] = (c["result_status"], c["node_id"], c["event_time_ms"], c["processed_ms"])
+    snap = plans.dedup_store_snapshot(spark, base).collect()
+    assert {s.idempotency_key: (s.result_status, s.node_id, s.event_time_ms, s.processed_ms) for s in snap} == want_store
+    assert [s.processed_ms for s in snap] == sorted((s.processed_ms for s in snap), reverse=True)
+
+    st = [status[r["seq"]][0] for r in rows]
+    eos_ok = sum(1 for r in rows if status[r["seq"]][0] == "SUCCESS" and r["mode_n"] == "EOS")
+    ok = st.count("SUCCESS")
+    got = plans.stats_summary(spark, base).first().asDict()
+    assert got == {
+        "total_requests": len(rows),
+        "processed": ok,
+        "duplicates": st.count("DUPLICATE_REJECTED"),
+        "transactions": ok,
+        "wal_entries": eos_ok,
+        "dedup_size": len(store),
+        "wal_overhead_pct": float(
+            (Decimal(eos_ok) / max(ok, 1) * 100).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+        ),
+    }
+
+    nodes = {n["node_id"]: n for n in pq.read_table(f"{base}/processing_nodes.parquet").to_pylist()}
+    flips = {}
+    for tid, node in {(t["toggle_id"], t["node_id"]) for t in toggles}:
+        flips[node] = flips.get(node, 0) + 1
+    handled = {}
+    for r in rows:
+        s, reason = status[r["seq"]]
+        if s in ("SUCCESS", "DUPLICATE_REJECTED") or reason == "INSUFFICIENT_FUNDS":
+            node = r["node_id"] if sm.has_text(r["node_id"]) else "NODE_A"
+            handled[node] = handled.get(node, 0) + 1
+    want_nodes = {}
+    for nid, n in nodes.items():
+        state = n["status"] if flips.get(nid, 0) % 2 == 0 else ("FAILED" if n["status"] == "ACTIVE" else "ACTIVE")
+        want_nodes[nid] = (n["node_name"], state, n["processed_count"] + handled.get(nid, 0))
+    got_nodes = {r.node_id: (r.node_name, r.status, r.processed_count) for r in plans.node_status_report(spark, base).collect()}
+    assert got_nodes == want_nodes
