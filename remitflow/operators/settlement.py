@@ -246,7 +246,11 @@ def _key_holders(state: DataFrame, width: int) -> DataFrame:
     """Latest expiry of earlier A rows and of earlier U rows of the same key, per U row."""
     A = F.col("st") == F.lit("A")
     U = F.col("st") == F.lit("U")
-    keyed = state.where(F.col("key").isNotNull() & (F.col("st") != F.lit("N"))).select(
+    # only keys that still have undecided rows matter; later rounds scan just those
+    active_keys = state.where(U & F.col("key").isNotNull()).select("key").distinct()
+    keyed = state.where(F.col("key").isNotNull() & (F.col("st") != F.lit("N"))).join(
+        active_keys, "key", "left_semi"
+    ).select(
         "key",
         "seq",
         F.when(A, F.col("exp")).alias("exp_a"),
