@@ -100,9 +100,8 @@ class Texts:
         return self.total(table[self.data])
 
     def total(self, flags: np.ndarray) -> np.ndarray:
-        sums = np.zeros(len(flags) + 1, np.int64)
-        np.cumsum(flags, out=sums[1:])
-        return np.diff(sums[self.offsets])
+        """Per text, how many of ``flags`` (one for each byte) are true."""
+        return np.diff(np.searchsorted(np.flatnonzero(flags), self.offsets))
 
 
 class Words:
