@@ -10,7 +10,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from remitflow.llm import near_duplicates, packing, quality_model, quality_rules, token_blocks, toxicity
+from remitflow.llm import (
+    extract,
+    near_duplicates,
+    packing,
+    quality_model,
+    quality_rules,
+    token_blocks,
+    toxicity,
+    url_filter,
+)
 from remitflow.llm.textstats import stats_of
 from remitflow.session import checkpoint_dir, reliable_checkpoint
 
@@ -19,6 +28,31 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+#: Prefix rules for urls: a host with its subdomains, and how the path starts.
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+#: Words in the labels of host names that put a host on the block list.
+BLOCKED_HOST_WORDS = "ads adult bets casino pills spam"
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's url is allowed: by the longest prefix rule, else by the list of blocked hosts."""
+    words = F.array(*(F.lit(w) for w in BLOCKED_HOST_WORDS.split()))
+    listed = F.arrays_overlap(F.split("host", r"[.\-]"), words)
+    return url_filter.judge_urls(table(spark, folder, "pages"), URL_RULES, listed)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    text = table(spark, folder, "pages").select("page_id", "url", extract.extracted_text("html").alias("text"))
+    return text.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, named by its smallest doc_id."""
     return near_duplicates.near_duplicate_classes(table(spark, folder, "documents"))
