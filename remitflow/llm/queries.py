@@ -11,11 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from remitflow.llm import (
+    decontaminate,
     extract,
     near_duplicates,
     packing,
     quality_model,
     quality_rules,
+    repeated_passages,
     token_blocks,
     toxicity,
     url_filter,
@@ -112,3 +114,13 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/tokens/{uuid.uuid4().hex}"
     token_blocks.write_token_files(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), path, end_id=2)
     return token_blocks.read_token_files(spark, path)
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of 50 or more words that documents repeat."""
+    return repeated_passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain benchmark items, word for word or reworded."""
+    return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
