@@ -24,7 +24,7 @@ FACTORS = 48
 BLOCK_WORDS = 16
 #: Documents whose passages the latent space is fitted to; every document is searched.
 SAMPLE_DOCS = 5_000
-COSINE = 0.6
+COSINE = 0.65
 SUBSEQUENCE = 0.6
 ANSWER = 0.5
 ANSWER_WORDS = 5
@@ -58,7 +58,7 @@ def _blocks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def passage_vectors(texts: Texts, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sum of the rows of ``table`` for the terms of each passage of two blocks, its first word, and its text.
 
-    The last block of a text makes a passage of its own, so every text with a word has one.
+    A text of one block is one passage.
     """
     terms, starts, rows = _blocks(texts)
     sums = np.zeros((len(starts), table.shape[1]), table.dtype)
@@ -70,7 +70,10 @@ def passage_vectors(texts: Texts, table: np.ndarray) -> tuple[np.ndarray, np.nda
     whole = sums.copy()
     follows = np.flatnonzero(rows[1:] == rows[:-1])
     whole[follows] += sums[follows + 1]
-    return whole, starts, rows
+    # the last block belongs to the passage before it; alone it would be too short to compare
+    only = np.bincount(rows, minlength=len(texts))[rows] == 1
+    use = only | np.append(rows[1:] == rows[:-1], False)[: len(rows)]
+    return whole[use], starts[use], rows[use]
 
 
 @dataclass
@@ -170,9 +173,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
         hashes = own.hashes()
         placed, starts, rows = space.place(part)
         nth = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        blocks = np.bincount(rows, minlength=len(part))[rows]
-        # passages that cover an item without a short rest: every other one, and the last whole one
-        use = ((nth % 2 == 0) & (nth + 1 < blocks)) | (nth == np.maximum(blocks - 2, 0))
+        # every other passage and the last one cover the item
+        use = (nth % 2 == 0) | (nth == np.bincount(rows, minlength=len(part))[rows] - 1)
         vectors.append(placed[use])
         owners += (rows[use] + len(words)).tolist()
         begins += (starts - own.first[rows])[use].tolist()
