@@ -8,7 +8,7 @@ an equi semi join of its own and the two flags are combined afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitflow import config
@@ -48,11 +48,18 @@ def recover(wal: DataFrame, txns: DataFrame) -> DataFrame:
 
 
 def recovered_journal(wal: DataFrame, txns: DataFrame) -> DataFrame:
-    """The whole journal with PENDING rows resolved (the table recovery rewrites)."""
+    """The whole journal with PENDING rows resolved (the table recovery rewrites).
+
+    Resolved rows get the time of the recovery as ``committed_ms``.
+    """
     res = recover(wal, txns).select("sequence_number", "new_status")
-    return wal.join(res, "sequence_number", "left").withColumn(
-        "status", F.coalesce(F.col("new_status"), F.col("status"))
-    ).drop("new_status")
+    resolved = F.col("new_status").isNotNull()
+    return (
+        wal.join(res, "sequence_number", "left")
+        .withColumn("committed_ms", F.when(resolved, F.unix_millis(F.current_timestamp())).otherwise(F.col("committed_ms")))
+        .withColumn("status", F.coalesce(F.col("new_status"), F.col("status")))
+        .drop("new_status")
+    )
 
 
 def recovery_totals(resolved: DataFrame) -> DataFrame:
@@ -63,6 +70,32 @@ def recovery_totals(resolved: DataFrame) -> DataFrame:
     )
 
 
+def number_faults(entries: DataFrame, range_size: int = 1 << 20) -> DataFrame:
+    """Gaps and repeats in the numbers of journal ``entries`` (entry_id, sequence_number).
+
+    Copies of one entry count once. The number before each is looked up inside a
+    range of ``range_size`` numbers; only the first of a range needs the last of
+    an earlier one, which a summary with one row for each range gives.
+    """
+    holders = entries.select("entry_id", "sequence_number").distinct().groupBy("sequence_number").agg(F.count("*").alias("n"))
+    part = F.floor(F.col("sequence_number") / range_size)
+    numbers = holders.withColumn("part", part)
+    ends = numbers.groupBy("part").agg(F.max("sequence_number").alias("last"))
+    ends = ends.select("part", F.lag("last").over(Window.orderBy("part")).alias("before"))
+    previous = F.lag("sequence_number").over(Window.partitionBy("part").orderBy("sequence_number"))
+    numbers = numbers.withColumn("previous", previous).join(ends, "part")
+    numbers = numbers.withColumn("previous", F.coalesce("previous", "before"))
+    gaps = numbers.where("sequence_number > previous + 1").select(
+        F.lit("GAP").alias("kind"), (F.col("previous") + 1).alias("first_sequence"),
+        (F.col("sequence_number") - 1).alias("last_sequence"), (F.col("sequence_number") - F.col("previous") - 1).alias("entries"),
+    )
+    repeats = holders.where("n > 1").select(
+        F.lit("REPEAT").alias("kind"), F.col("sequence_number").alias("first_sequence"),
+        F.col("sequence_number").alias("last_sequence"), F.col("n").alias("entries"),
+    )
+    return gaps.unionByName(repeats)
+
+
 def reconcile(wal: DataFrame, txns: DataFrame) -> DataFrame:
     """Committed entries without a transfer, and exactly-once transfers without an entry."""
     committed = transaction_match(wal.where(F.col("status") == COMMITTED), txns).where(~F.col("matched"))

@@ -106,8 +106,12 @@ def balance_floor_breaches(decisions: DataFrame, accounts: DataFrame, width: int
 
 
 def transaction_id() -> F.Column:
-    """Deterministic transaction id of a request: the same on every rerun."""
-    return F.concat(F.lit("TXN-"), F.lpad(F.col("seq").cast("string"), 12, "0"))
+    """Deterministic transaction id of a request: the same on every rerun.
+
+    Shorter numbers are padded to 12 digits; longer ones stay whole.
+    """
+    number = F.col("seq").cast("string")
+    return F.concat(F.lit("TXN-"), F.when(F.length(number) > 12, number).otherwise(F.lpad(number, 12, "0")))
 
 
 def transactions(decisions: DataFrame) -> DataFrame:

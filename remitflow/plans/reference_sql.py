@@ -282,8 +282,10 @@ INGEST_MESSAGES_SQL = (
     "t AS (SELECT msg_id, ok, sender_account, receiver_account, "
     "try_cast(round(try_cast(amount AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) AS amount, node_id, "
     "CASE WHEN upper(mode) = 'ALO' THEN 'ALO' ELSE 'EOS' END AS mode, idempotency_key, "
-    "coalesce(try_cast(retry_count AS INTEGER), 0) AS retry_count, "
-    "coalesce(try_cast(event_time_ms AS BIGINT), received_ms) AS event_time_ms FROM f),\n"
+    "CASE WHEN ok THEN CASE WHEN retry_count IS NULL THEN 0 ELSE try_cast(retry_count AS INTEGER) END END "
+    "AS retry_count, "
+    "CASE WHEN ok THEN CASE WHEN event_time_ms IS NULL THEN received_ms ELSE try_cast(event_time_ms AS BIGINT) END END "
+    "AS event_time_ms FROM f),\n"
     "v AS (SELECT *, CASE WHEN NOT ok THEN 'PARSE_ERROR' "
     f"WHEN NOT {_has_text('sender_account')} THEN 'MISSING_SENDER' "
     f"WHEN NOT {_has_text('receiver_account')} THEN 'MISSING_RECEIVER' "

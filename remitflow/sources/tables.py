@@ -91,6 +91,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("logged_ms", T.LongType()),
         ("committed_ms", T.LongType()),
     ),
+    "journal_log": _schema(
+        ("entry_id", T.LongType()),
+        ("sequence_number", T.LongType()),
+        ("payment_id", T.StringType()),
+        ("node_id", T.StringType()),
+        ("logged_ms", T.LongType()),
+    ),
     "run_settings": _schema(
         ("run_id", T.LongType()),
         ("events", T.IntegerType()),
