@@ -38,9 +38,8 @@ def term_counts(batches):
         for texts in slices(batch.column(0)):
             terms, starts, _ = _blocks(texts)
             block = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(terms))))
-            seen = np.zeros(len(starts) * TERMS, bool)
-            seen[block * TERMS + terms] = True
-            total += seen.reshape(-1, TERMS).sum(axis=0)
+            keys = np.sort(block * TERMS + terms)
+            total += np.bincount(keys[np.append(keys[1:] != keys[:-1], True)[: len(keys)]] % TERMS, minlength=TERMS)
             blocks += len(starts)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, TERMS)), pa.array(np.append(blocks, total))], ["term", "n"])
 
@@ -181,6 +180,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
         words += [hashes[a:b] for a, b in zip(own.first, own.first[1:])]
     queries = np.concatenate(vectors).T.copy() if vectors else np.zeros((FACTORS, 0), np.float32)
     owner, begin = np.array(owners, np.int64), np.array(begins, np.int64)
+    kinds = [frozenset(w.tolist()) for w in words]
 
     def search(batches):
         for batch in batches:
@@ -191,6 +191,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
                     continue
                 own = letter_words(part)
                 hashes = own.hashes()
+                plain = hashes.tolist()
                 best: dict[tuple[int, int], tuple[float, float, float]] = {}
                 near = placed @ queries
                 at, query = np.nonzero(near >= COSINE)
@@ -199,6 +200,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None
                     wanted = words[item]
                     first = max(int(own.first[row]), int(starts[a]) - int(begin[q]) - BLOCK_WORDS)
                     last = min(int(own.first[row + 1]), first + len(wanted) + 3 * BLOCK_WORDS)
+                    # each word that is missing shortens the common subsequence by one at least
+                    if len(kinds[item].difference(plain[first:last])) > (1 - SUBSEQUENCE) * len(wanted):
+                        continue
                     passage = hashes[first:last]
                     common = common_subsequence(wanted, passage) / len(wanted)
                     end = wanted[-ANSWER_WORDS:]

@@ -70,7 +70,17 @@ def pieces(docs: DataFrame, tokenizer: str, most: int = SEQUENCE_TOKENS, end_id:
 
 
 def plan_sequences(counts: np.ndarray, size: int) -> dict[tuple[int, ...], int]:
-    """How many sequences hold each combination of lengths; ``counts[n]`` pieces have length n."""
+    """How many sequences hold each combination of lengths; ``counts[n]`` pieces have length n.
+
+    Where long pieces abound, exact combinations of many short ones use up what
+    the long ones need. So plans with combinations of up to two, three and four
+    pieces are made, and the one with the fewest sequences is used.
+    """
+    return min((exact_then_best_fit(counts, size, most) for most in (4, 3, 2)), key=lambda plan: sum(plan.values()))
+
+
+def exact_then_best_fit(counts: np.ndarray, size: int, most: int) -> dict[tuple[int, ...], int]:
+    """The plan whose exact combinations have at most ``most`` pieces."""
     left = counts.copy()
     plan: dict[tuple[int, ...], int] = defaultdict(int)
 
@@ -84,9 +94,9 @@ def plan_sequences(counts: np.ndarray, size: int) -> dict[tuple[int, ...], int]:
                 left[n] -= times * k
             plan[lengths] += times
 
-    def pairs(total: int, most: int) -> np.ndarray:
-        """The larger lengths, at most ``most``, of the pairs at hand that add up to ``total``."""
-        larger = np.arange(min(total - 1, most), (total - 1) // 2, -1)
+    def pairs(total: int, longest: int) -> np.ndarray:
+        """The larger lengths, at most ``longest``, of the pairs at hand that add up to ``total``."""
+        larger = np.arange(min(total - 1, longest), (total - 1) // 2, -1)
         return larger[(left[larger] > 0) & (left[total - larger] > 0)] if len(larger) else larger
 
     take(size)
@@ -94,12 +104,12 @@ def plan_sequences(counts: np.ndarray, size: int) -> dict[tuple[int, ...], int]:
         gap = size - longest
         if left[longest] and gap <= longest:
             take(longest, gap)
-        if left[longest]:
+        if left[longest] and most >= 3:
             for a in pairs(gap, longest).tolist():
                 take(longest, a, gap - a)
                 if not left[longest]:
                     break
-        for a in range(min(gap - 2, longest), 0, -1) if left[longest] else ():
+        for a in range(min(gap - 2, longest), 0, -1) if left[longest] and most >= 4 else ():
             if left[a] and 3 * a >= gap:
                 for b in pairs(gap - a, a).tolist():
                     take(longest, a, b, gap - a - b)

@@ -166,9 +166,13 @@ def test_plans_use_every_piece_and_fill_sequences():
             for n in lengths:
                 used[n] += times
         assert (used == counts).all()
-        # pieces longer than half a sequence never share one
-        least = max(-(-int(counts @ np.arange(size + 1)) // size), int(counts[size // 2 + 1 :].sum()))
-        assert sum(plan.values()) <= least * 1.02 + 1
+        alone = {}
+        packing.best_fit(counts.copy(), size, alone)
+        assert sum(plan.values()) <= sum(alone.values())
+    # mostly short documents, as in a corpus: hardly any room is left
+    lengths = np.minimum(rng.lognormal(5.5, 1, 20_000).astype(int) + 1, 2048)
+    plan = packing.plan_sequences(np.bincount(lengths, minlength=2049), 2048)
+    assert sum(plan.values()) <= -(-int(lengths.sum()) // 2048) * 1.001 + 1
 
 
 def test_cascade_is_exact_and_longest_rule_wins(spark):
