@@ -8,30 +8,10 @@ per-row decision. Those two couple the rows: a sender's balance depends on
 every earlier accepted transfer touching that account, and a key is a
 duplicate only while the claim of an earlier *accepted* request is live.
 
-They are solved together by a fixpoint over interval bounds. Every candidate
-row is undecided (U), accepted (A) or not accepted (N). Each round computes,
-for every U row, from running sums over the postings of its sender account
-(rows before it):
-
-* ``lo`` = opening + A credits - A debits - U debits (U credits assumed lost)
-* ``hi`` = opening + A credits - A debits + U credits (U debits assumed lost)
-
-and, from running maxima over rows of the same key, whether an earlier A row
-(sure duplicate) or an earlier U row (possible duplicate) holds a claim that
-is still live. A row becomes N on a sure duplicate or ``hi < amount`` and A
-when ``lo >= amount`` with no possible duplicate. The earliest U row has only
-decided rows before it, so its bounds are exact and every round decides at
-least one row. Each round is a handful of shuffles with the skew-safe
-running scan of :mod:`remitflow.operators.prefix`, and its state is
-checkpointed to cut the lineage.
-
-The first round decides most rows; what stays undecided are chains of
-near-empty accounts that wait for each other's credits, and such a chain
-only moves one hop per round. Once the residue is small (``TAIL_ROWS``,
-counted first) it is decided exactly by one sequential pass over the
-residue alone, from the exact balance contributions of the decided rows.
-
-Claim expiry is known before the fixpoint: the purge at a request deletes
+They are solved together in parallel rounds, see
+:mod:`remitflow.operators.decisions`.
+
+Claim expiry is known before these rounds: the purge at a request deletes
 claims older (in event time) than its event time minus the window, and the
 purging requests are the exactly-once requests that pass validation, node
 and freshness checks, whatever happens to them later. The expiry position of
@@ -48,7 +28,7 @@ from pyspark.sql import functions as F
 
 from remitflow import config
 from remitflow.functions.columns import event_time, has_text, normalize_mode
-from remitflow.operators import asof, nodes, prefix
+from remitflow.operators import asof, decisions, nodes, prefix
 from remitflow.session import reliable_checkpoint
 
 NEVER = 2**62  # expiry position of a claim that never expires
@@ -115,7 +95,7 @@ def _per_mode_copies(requests: DataFrame, modes: tuple[str, ...]) -> DataFrame:
     """One copy of every request per mode, ordered by ``seq * k + mode index``.
 
     The order within a mode is the arrival order, so the copies of all modes
-    settle in one fixpoint run; balances and claims are kept apart by mode.
+    settle in one run; balances and claims are kept apart by mode.
     """
     k = len(modes)
     names = F.array(*[F.lit(m) for m in modes])
@@ -189,204 +169,6 @@ def claim_expiry(purgers: DataFrame, queries: DataFrame, width: int, qid_type: s
     return hits.select("qid", F.coalesce(F.col("hit"), F.lit(NEVER)).alias("exp"))
 
 
-def _funds_bounds(state: DataFrame, width: int) -> DataFrame:
-    """Bounds ``lo``/``hi`` of the sender balance before every U row.
-
-    ``a_sum`` is the exact contribution of the accepted rows alone.
-    """
-    A = F.col("st") == F.lit("A")
-    U = F.col("st") == F.lit("U")
-    live = state.where((F.col("st") != F.lit("N")) & ~F.col("self"))
-    active_accts = state.where(U).select(F.col("acct_s").alias("acct")).distinct()
-    sends = live.select(
-        F.col("acct_s").alias("acct"),
-        (F.col("seq") * 2 + 1).alias("o"),
-        F.lit(None).cast("long").alias("q"),
-        (-F.col("amount")).alias("lo_c"),
-        F.when(A, -F.col("amount")).otherwise(F.lit(0)).alias("hi_c"),
-        F.when(A, -F.col("amount")).otherwise(F.lit(0)).alias("a_c"),
-    )
-    recvs = live.select(
-        F.col("acct_r").alias("acct"),
-        (F.col("seq") * 2 + 1).alias("o"),
-        F.lit(None).cast("long").alias("q"),
-        F.when(A, F.col("amount")).otherwise(F.lit(0)).alias("lo_c"),
-        F.col("amount").alias("hi_c"),
-        F.when(A, F.col("amount")).otherwise(F.lit(0)).alias("a_c"),
-    )
-    asks = state.where(U).select(
-        F.col("acct_s").alias("acct"),
-        (F.col("seq") * 2).alias("o"),
-        F.col("seq").alias("q"),
-        F.lit(None).cast("decimal(18,2)").alias("lo_c"),
-        F.lit(None).cast("decimal(18,2)").alias("hi_c"),
-        F.lit(None).cast("decimal(18,2)").alias("a_c"),
-    )
-    money = sends.unionByName(recvs).join(active_accts, "acct", "left_semi").unionByName(asks)
-    return (
-        prefix.running(
-            money,
-            ["acct"],
-            "o",
-            [
-                prefix.Running("lo_sum", "sum", F.col("lo_c")),
-                prefix.Running("hi_sum", "sum", F.col("hi_c")),
-                prefix.Running("a_sum", "sum", F.col("a_c")),
-            ],
-            width * 2,
-            inclusive=False,
-            null_safe=False,
-        )
-        .where(F.col("q").isNotNull())
-        .select(F.col("q").alias("seq"), "lo_sum", "hi_sum", "a_sum")
-    )
-
-
-def _key_holders(state: DataFrame, width: int) -> DataFrame:
-    """Latest expiry of earlier A rows and of earlier U rows of the same key, per U row."""
-    A = F.col("st") == F.lit("A")
-    U = F.col("st") == F.lit("U")
-    # only keys that still have undecided rows matter; later rounds scan just those
-    active_keys = state.where(U & F.col("key").isNotNull()).select("key").distinct()
-    keyed = state.where(F.col("key").isNotNull() & (F.col("st") != F.lit("N"))).join(
-        active_keys, "key", "left_semi"
-    ).select(
-        "key",
-        "seq",
-        F.when(A, F.col("exp")).alias("exp_a"),
-        F.when(U, F.col("exp")).alias("exp_u"),
-        U.alias("is_u"),
-    )
-    return (
-        prefix.running(
-            keyed,
-            ["key"],
-            "seq",
-            [prefix.Running("max_a", "max", F.col("exp_a")), prefix.Running("max_u", "max", F.col("exp_u"))],
-            width,
-            inclusive=False,
-            null_safe=False,
-        )
-        .where(F.col("is_u"))
-        .select("seq", "max_a", "max_u")
-    )
-
-
-
-# Undecided rows left after the distributed rounds are decided by one
-# sequential pass once there are at most this many of them (the count is
-# checked first); a larger residue keeps going through the rounds.
-TAIL_ROWS = 250_000
-
-
-def _finish_sequentially(pdf_iter):
-    """Decide the remaining U rows in seq order from exact base balances."""
-    import pandas as pd
-
-    frames = list(pdf_iter)
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True).sort_values("seq")
-    delta: dict = {}
-    claims: dict = {}
-    out = []
-    for seq, s, r, amt, base, key, exp, max_a, self_ in zip(
-        pdf["seq"], pdf["acct_s"], pdf["acct_r"], pdf["cents"], pdf["base_cents"],
-        pdf["key"], pdf["exp"], pdf["max_a"], pdf["self"],
-    ):
-        if key is not None and key == key:
-            held = claims.get(key)
-            if (held is not None and held > seq) or (max_a == max_a and max_a is not None and max_a > seq):
-                out.append((seq, "N"))
-                continue
-        if base + delta.get(s, 0) < amt:
-            out.append((seq, "N"))
-            continue
-        if not self_:
-            delta[s] = delta.get(s, 0) - amt
-            delta[r] = delta.get(r, 0) + amt
-        if key is not None and key == key:
-            claims[key] = exp
-        out.append((seq, "A"))
-    yield pd.DataFrame(out, columns=["seq", "st"])
-
-
-def _tail(state: DataFrame, width: int) -> DataFrame:
-    """Decide every U row exactly, given the accepted rows before it."""
-    cols = state.columns
-    U = F.col("st") == F.lit("U")
-    u = (
-        state.where(U)
-        .join(_funds_bounds(state, width).select("seq", "a_sum"), "seq", "left")
-        .join(_key_holders(state, width).select("seq", "max_a"), "seq", "left")
-        .select(
-            "seq",
-            "acct_s",
-            "acct_r",
-            (F.col("amount") * 100).cast("long").alias("cents"),
-            ((F.col("open_s") + F.coalesce(F.col("a_sum"), F.lit(0))) * 100).cast("long").alias("base_cents"),
-            "key",
-            "exp",
-            "max_a",
-            "self",
-        )
-    )
-    decided = u.repartition(1).mapInPandas(_finish_sequentially, "seq long, st string")
-    rest = state.where(U).drop("st").join(decided, "seq").select(*cols)
-    return state.where(~U).unionByName(rest)
-
-
-def _round(state: DataFrame, width: int) -> DataFrame:
-    """One fixpoint round: decide U rows whose outcome no longer depends on U rows.
-
-    The funds bounds are applied first, so that a U row already known to fail
-    for funds no longer counts as a possible claim holder in the key step of
-    the same round (retries of a refused payment then settle together).
-    """
-    cols = state.columns
-    U = F.col("st") == F.lit("U")
-    b = state.where(U).join(_funds_bounds(state, width), "seq", "left")
-    lo = F.col("open_s") + F.coalesce(F.col("lo_sum"), F.lit(0))
-    hi = F.col("open_s") + F.coalesce(F.col("hi_sum"), F.lit(0))
-    funds = (
-        b.withColumn("funds", F.when(hi < F.col("amount"), F.lit("N")).when(lo >= F.col("amount"), F.lit("A")))
-        .withColumn("st", F.when(F.col("funds") == F.lit("N"), F.lit("N")).otherwise(F.col("st")))
-        .select(*cols, "funds")
-    )
-    mid = reliable_checkpoint(state.where(~U).withColumn("funds", F.lit(None).cast("string")).unionByName(funds))
-    k = mid.where(U).join(_key_holders(mid.drop("funds"), width), "seq", "left")
-    dup_sure = F.coalesce(F.col("max_a") > F.col("seq"), F.lit(False))
-    dup_maybe = F.coalesce(F.col("max_u") > F.col("seq"), F.lit(False))
-    decided = k.withColumn(
-        "st",
-        F.when(dup_sure, F.lit("N"))
-        .when(~dup_maybe & (F.col("funds") == F.lit("A")), F.lit("A"))
-        .otherwise(F.lit("U")),
-    ).select(*cols)
-    return mid.where(~U).select(*cols).unionByName(decided)
-
-
-def run_fixpoint(state: DataFrame, width: int, max_rounds: int | None = None, tail_rows: int = TAIL_ROWS):
-    """Iterate rounds until no row is undecided; returns the final state and the round count.
-
-    ``state`` columns: seq, acct_s, acct_r, amount, open_s, self, key, exp, st.
-    """
-    state = reliable_checkpoint(state)
-    rounds = 0
-    while True:
-        undecided = state.where(F.col("st") == "U").count()
-        if undecided == 0:
-            break
-        if rounds >= 1 and undecided <= tail_rows:
-            state = reliable_checkpoint(_tail(state, width))
-            break
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"settlement did not converge in {max_rounds} rounds")
-        state = reliable_checkpoint(_round(state, width))
-        rounds += 1
-    return state, rounds
-
-
 def settle(
     requests: DataFrame,
     accounts: DataFrame,
@@ -394,8 +176,7 @@ def settle(
     toggles: DataFrame,
     claims: DataFrame | None,
     opts: SettleOptions = SettleOptions(),
-    max_rounds: int | None = None,
-    tail_rows: int = TAIL_ROWS,
+    turn_rows: int = decisions.TURN_ROWS,
 ) -> Settlement:
     """Decide every distinct request; see the module docstring for the method.
 
@@ -456,20 +237,17 @@ def settle(
     r = reliable_checkpoint(r)
 
     candidate = F.col("pre_reason").isNull() & F.col("has_accounts")
-    state = r.where(candidate).select(
+    open_rows = r.where(candidate & ~F.col("carried_dup")).select(
         "seq",
         "acct_s",
         "acct_r",
         "amount",
         "open_s",
-        (F.col("acct_s") == F.col("acct_r")).alias("self"),
         F.when(F.col("purger"), F.col("key")).alias("key"),
         F.when(F.col("purger"), F.col("exp")).alias("exp"),
-        F.when(F.col("carried_dup"), F.lit("N")).otherwise(F.lit("U")).alias("st"),
     )
-    state, rounds = run_fixpoint(state, width, max_rounds, tail_rows)
-
-    accepted = state.where(F.col("st") == "A").select("seq", F.lit(True).alias("accepted"))
+    accepted, rounds = decisions.accept_payments(open_rows, width, turn_rows)
+    accepted = accepted.withColumn("accepted", F.lit(True))
     d = r.join(accepted, "seq", "left").withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
 
     # final duplicate check against accepted claims of the run
@@ -502,9 +280,9 @@ def settle(
             back = ((F.col(c) - F.pmod(F.col(c), F.lit(k))) / F.lit(k)).cast("long")
             d = d.withColumn(c, F.when(F.col(c) >= F.lit(NEVER), F.col(c)).otherwise(back))
         width = width // k + 1
-    decisions = reliable_checkpoint(d)
+    decided = reliable_checkpoint(d)
 
-    run_claims = decisions.where(
+    run_claims = decided.where(
         (F.col("status") == SUCCESS) & (F.col("mode") == config.EOS) & F.col("key").isNotNull() & (F.col("exp") >= NEVER)
     ).select(
         F.col("key").alias("idempotency_key"),
@@ -526,4 +304,4 @@ def settle(
         store = kept.unionByName(run_claims)
     else:
         store = run_claims
-    return Settlement(decisions=decisions, claims=store, width=width, rounds=rounds)
+    return Settlement(decisions=decided, claims=store, width=width, rounds=rounds)
