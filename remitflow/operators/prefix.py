@@ -44,15 +44,6 @@ class Running:
             raise ValueError(f"unknown running aggregate {self.kind!r}")
 
 
-def bucket_width(df: DataFrame, order: str | Column, minimum: int = 64) -> int:
-    """Bucket width for ``order``: the square root of its span (one small job)."""
-    o = F.col(order) if isinstance(order, str) else order
-    lo, hi = df.agg(F.min(o), F.max(o)).first()
-    if lo is None:
-        return minimum
-    return max(minimum, math.isqrt(int(hi) - int(lo) + 1) + 1)
-
-
 def width_for_span(lo: int | None, hi: int | None, minimum: int = 64, rows: int | None = None) -> int:
     """Bucket width for an order span ``[lo, hi]``.
 

@@ -52,8 +52,6 @@ def forget(spark: SparkSession) -> None:
 
 STREAM = SettleOptions()
 ALO_ONLY = SettleOptions(mode="ALO", use_claims=False)
-BENCH_ALO = SettleOptions(mode="ALO", use_claims=False)
-BENCH_EOS = SettleOptions(mode="EOS", use_claims=False)
 # both benchmark modes settled in one run, one row per (mode, seq)
 BENCH_BOTH = SettleOptions(modes=("ALO", "EOS"), use_claims=False)
 PER_NODE = SettleOptions(per_node=True)
