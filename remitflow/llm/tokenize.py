@@ -15,6 +15,8 @@ from remitflow.llm.textarrays import BLANK, Texts, kept, slices
 
 #: Pieces that a worker remembers before it starts afresh.
 MOST_PIECES = 2_000_000
+#: Places of the quick table, which finds most pieces without a search; a power of two.
+QUICK_PLACES = 1 << 20
 
 
 _LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
@@ -33,9 +35,13 @@ class PieceEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.hashes = np.zeros(0, np.uint64)  # sorted; piece i has ids[first[i]:first[i] + count[i]]
-        self.first = self.count = np.zeros(0, np.int64)
+        self.hashes = np.zeros(0, np.uint64)  # sorted, with the number of each piece
+        self.numbers = np.zeros(0, np.int64)
+        self.first = self.count = np.zeros(0, np.int64)  # piece i has ids[first[i]:first[i] + count[i]]
         self.ids = np.zeros(0, np.uint32)
+        # the piece seen last for each value of a hash's low bits; at first, hashes that belong elsewhere
+        self.quick_hashes = np.arange(1, QUICK_PLACES + 1, dtype=np.uint64)
+        self.quick_numbers = np.zeros(QUICK_PLACES, np.int64)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in text order, and the number of ids of each text."""
@@ -48,26 +54,39 @@ class PieceEncoder:
         return ids, np.diff(ends[np.searchsorted(start, texts.offsets)])
 
     def _find(self, texts: Texts, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        place = np.searchsorted(self.hashes, hashes)
-        known = place < len(self.hashes)
-        known[known] = self.hashes[place[known]] == hashes[known]
-        if known.all():
-            return place
+        """Number of each piece."""
         if len(self.hashes) > MOST_PIECES:
             self.forget()
-            known[:] = False
-        new, at = np.unique(hashes[~known], return_index=True)
-        at = np.flatnonzero(~known)[at]
-        data = texts.data.tobytes()
-        pieces = [data[a:b].decode("utf-8", "replace") for a, b in zip(start[at].tolist(), end[at].tolist())]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        count = np.array([len(x) for x in found], np.int64)
-        first = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(count.sum()))])
-        spot = np.searchsorted(self.hashes, new)
-        self.hashes = np.insert(self.hashes, spot, new)
-        self.first, self.count = np.insert(self.first, spot, first), np.insert(self.count, spot, count)
-        return np.searchsorted(self.hashes, hashes)
+        quick = (hashes & np.uint64(QUICK_PLACES - 1)).astype(np.int64)
+        number = self.quick_numbers[quick]
+        missed = np.flatnonzero(self.quick_hashes[quick] != hashes)
+        if len(missed):
+            wanted, at, back = np.unique(hashes[missed], return_index=True, return_inverse=True)
+            at = missed[at]
+            found = self._search(texts, wanted, start[at], end[at])
+            number[missed] = found[back]
+            # one at a time for each place, so that hash and number stay together
+            place, one = np.unique(quick[at], return_index=True)
+            self.quick_hashes[place], self.quick_numbers[place] = wanted[one], found[one]
+        return number
+
+    def _search(self, texts: Texts, wanted: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Numbers of different pieces, given by sorted hashes; new pieces are encoded."""
+        spot = np.searchsorted(self.hashes, wanted)
+        new = np.append(self.hashes, ~wanted[-1:])[spot] != wanted
+        if new.any():
+            data = texts.data.tobytes()
+            pieces = [data[a:b].decode("utf-8", "replace") for a, b in zip(start[new].tolist(), end[new].tolist())]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            count = np.array([len(x) for x in found], np.int64)
+            numbers = len(self.first) + np.arange(len(found))
+            self.first = np.append(self.first, len(self.ids) + np.cumsum(count) - count)
+            self.count = np.append(self.count, count)
+            self.ids = np.append(self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(count.sum())))
+            self.hashes = np.insert(self.hashes, spot[new], wanted[new])
+            self.numbers = np.insert(self.numbers, spot[new], numbers)
+            spot = np.searchsorted(self.hashes, wanted)
+        return self.numbers[spot]
 
 
 def piece_bounds(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
