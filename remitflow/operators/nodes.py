@@ -12,10 +12,6 @@ from remitflow.sources.tables import distinct_toggles
 
 ACTIVE = "ACTIVE"
 FAILED = "FAILED"
-# Toggle logs up to this many rows are turned into status intervals and
-# broadcast; longer logs take the shuffle-based running count instead.
-BROADCAST_TOGGLES = 100_000
-_MIN_TIME = -(2**62)
 _MAX_TIME = 2**62
 
 
@@ -39,32 +35,14 @@ def final_status(nodes: DataFrame, toggles: DataFrame) -> DataFrame:
     ).drop("flips")
 
 
-def _status_intervals(nodes: DataFrame, toggles: DataFrame) -> DataFrame:
-    """Per roster node, time intervals [start, end) with a constant status."""
-    t = roster_toggles(nodes, toggles).select("node_id", "toggle_id", "toggled_at_ms")
-    w = Window.partitionBy("node_id").orderBy("toggled_at_ms", "toggle_id")
-    steps = t.select(
-        "node_id",
-        F.col("toggled_at_ms").alias("start"),
-        F.lead("toggled_at_ms").over(w).alias("end"),
-        F.row_number().over(w).alias("flips"),
-    )
-    firsts = t.groupBy("node_id").agg(F.min("toggled_at_ms").alias("end"))
-    base = nodes.select("node_id").join(firsts, "node_id", "left").select(
-        "node_id", F.lit(_MIN_TIME).cast("long").alias("start"), "end", F.lit(0).alias("flips")
-    )
-    roster = nodes.select("node_id", F.col("status").alias("roster_status"))
-    return (
-        base.unionByName(steps)
-        .withColumn("end", F.coalesce(F.col("end"), F.lit(_MAX_TIME).cast("long")))
-        .join(roster, "node_id")
-        .select(
-            F.col("node_id").alias("__iv_node"),
-            F.col("start").alias("__iv_start"),
-            F.col("end").alias("__iv_end"),
-            flip(F.col("roster_status"), F.col("flips")).alias("__iv_status"),
-        )
-    )
+def _time_bucket(time: Column, first: Column, last: Column, toggles: Column) -> Column:
+    """Bucket of ``time`` when a node's toggle span is cut into about as many buckets as it has toggles.
+
+    Times outside the span fall into the first or the last bucket.
+    """
+    width = F.floor((last - first) / toggles) + 1
+    inside = F.greatest(first, F.least(time, last))
+    return F.floor((inside - first) / width)
 
 
 def status_at(
@@ -78,57 +56,61 @@ def status_at(
     """Add the status of ``node_col`` at ``time_col``; null for a node not in the roster.
 
     A node starts at its roster status and flips once for each distinct toggle
-    with ``toggled_at_ms <= time``. Short toggle logs become status intervals
-    joined by broadcast on the node id (the log size is checked first); a long
-    log is merged with the rows and counted with the skew-safe running scan.
+    with ``toggled_at_ms <= time``. The stretches between two toggles are listed
+    under every time bucket that they touch, so a row meets only the few
+    stretches of its node and bucket, however long the log is. Spark broadcasts
+    the stretches when they are small enough.
     """
-    n_toggles = roster_toggles(nodes, toggles).count()
-    if n_toggles <= BROADCAST_TOGGLES:
-        iv = _status_intervals(nodes, toggles)
-        cond = (
-            (F.col(node_col) == F.col("__iv_node"))
-            & (F.col(time_col) >= F.col("__iv_start"))
-            & (F.col(time_col) < F.col("__iv_end"))
-        )
-        return (
-            df.join(F.broadcast(iv), cond, "left")
-            .withColumn(out_col, F.col("__iv_status"))
-            .drop("__iv_node", "__iv_start", "__iv_end", "__iv_status")
+    t = roster_toggles(nodes, toggles).select("node_id", "toggle_id", "toggled_at_ms")
+    roster = (
+        nodes.select("node_id", "status", F.lit(None).cast("long").alias("toggled_at_ms"))
+        .unionByName(t.drop("toggle_id").withColumn("status", F.lit(None).cast("string")))
+        .groupBy(F.col("node_id").alias("__st_node"))
+        .agg(
+            F.max("status").alias("__st_roster"),
+            F.min("toggled_at_ms").alias("__st_first"),
+            F.max("toggled_at_ms").alias("__st_last"),
+            F.count("toggled_at_ms").alias("__st_toggles"),
         )
-    return _status_by_scan(df, nodes, toggles, node_col, time_col, out_col)
-
-
-def _status_by_scan(df, nodes, toggles, node_col, time_col, out_col):
-    rid = "__st_rid"
-    rows = df.withColumn(rid, F.monotonically_increasing_id())
-    t = roster_toggles(nodes, toggles)
-    events = rows.select(
-        F.col(rid), F.col(node_col).alias("__st_node"), F.col(time_col).alias("__st_t"),
-        F.lit(1).alias("__st_kind"), F.lit(None).cast("int").alias("__st_flip"),
-    ).unionByName(
+    )
+    whole = Window.partitionBy("node_id")
+    in_order = whole.orderBy("toggled_at_ms", "toggle_id")
+    span = [F.col("first"), F.col("last"), F.col("n")]
+    stretches = (
         t.select(
-            F.lit(None).cast("long").alias(rid), F.col("node_id").alias("__st_node"),
-            F.col("toggled_at_ms").alias("__st_t"), F.lit(0).alias("__st_kind"),
-            F.lit(1).alias("__st_flip"),
+            "node_id",
+            F.col("toggled_at_ms").alias("start"),
+            F.coalesce(F.lead("toggled_at_ms").over(in_order), F.lit(_MAX_TIME)).alias("end"),
+            F.row_number().over(in_order).alias("flips"),
+            F.min("toggled_at_ms").over(whole).alias("first"),
+            F.max("toggled_at_ms").over(whole).alias("last"),
+            F.count(F.lit(1)).over(whole).alias("n"),
         )
+        .where(F.col("start") < F.col("end"))
+        .select(
+            F.col("node_id").alias("__iv_node"),
+            F.explode(
+                F.sequence(_time_bucket(F.col("start"), *span), _time_bucket(F.col("end") - 1, *span))
+            ).alias("__iv_bucket"),
+            F.col("start").alias("__iv_start"),
+            F.col("end").alias("__iv_end"),
+            F.col("flips").alias("__iv_flips"),
+        )
+    )
+    rows = df.join(roster, F.col(node_col) == F.col("__st_node"), "left")
+    bucket = _time_bucket(F.col(time_col), F.col("__st_first"), F.col("__st_last"), F.col("__st_toggles"))
+    met = (
+        (F.col("__st_node") == F.col("__iv_node"))
+        & (bucket == F.col("__iv_bucket"))
+        & (F.col(time_col) >= F.col("__iv_start"))
+        & (F.col(time_col) < F.col("__iv_end"))
     )
-    # order: time, toggles before requests at the same time, then row id
-    order = F.col("__st_t") * 4 + F.col("__st_kind") * 2
-    lo, hi = events.agg(F.min(order), F.max(order)).first()
-    width = prefix.width_for_span(lo, hi)
-    counted = prefix.running(
-        events.withColumn("__st_o", order),
-        ["__st_node"],
-        "__st_o",
-        [prefix.Running("__st_flips", "count", F.col("__st_flip"))],
-        width,
-    ).where(F.col(rid).isNotNull())
-    roster = nodes.select(F.col("node_id").alias("__st_node"), F.col("status").alias("__st_roster"))
+    known = F.col("__st_roster").isNotNull()
     return (
-        rows.join(counted.select(rid, "__st_node", "__st_flips"), rid)
-        .join(roster, "__st_node", "left")
-        .withColumn(out_col, F.when(F.col("__st_roster").isNotNull(), flip(F.col("__st_roster"), F.col("__st_flips"))))
-        .drop(rid, "__st_node", "__st_flips", "__st_roster")
+        rows.join(stretches, met, "left")
+        .withColumn(out_col, F.when(known, flip(F.col("__st_roster"), F.col("__iv_flips"))))
+        .drop("__st_node", "__st_roster", "__st_first", "__st_last", "__st_toggles")
+        .drop("__iv_node", "__iv_bucket", "__iv_start", "__iv_end", "__iv_flips")
     )
 
 

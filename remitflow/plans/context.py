@@ -4,7 +4,8 @@ A settlement run is the expensive part of most reports. Within one Spark
 session the result of a run over the same tables and options is kept (its
 tables are checkpointed, so reuse reads them back rather than recomputing),
 the way a data team would write the settled tables once and point every
-report at them.
+report at them. Once one of the tables is written anew, the next report
+settles again.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ import weakref
 from pyspark.sql import DataFrame, SparkSession
 
 from remitflow.operators.settlement import Settlement, SettleOptions, settle
-from remitflow.sources.tables import read_requests, read_table
+from remitflow.sources.tables import read_requests, read_table, table_version
 
+SETTLED_TABLES = ("payment_requests", "accounts", "processing_nodes", "node_toggles", "dedup_claims")
 _RUNS: "weakref.WeakKeyDictionary[SparkSession, dict]" = weakref.WeakKeyDictionary()
 
 
@@ -29,12 +31,13 @@ def requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def settled(spark: SparkSession, base: str, opts: SettleOptions = SettleOptions()) -> Settlement:
-    """The settlement of the stream at ``base`` under ``opts``, computed once per session."""
+    """The settlement of the stream at ``base`` under ``opts``, computed once for each state of the tables."""
     runs = _RUNS.setdefault(spark, {})
-    key = (base, opts)
-    if key not in runs:
+    version = tuple(table_version(spark, base, name) for name in SETTLED_TABLES)
+    known, run = runs.get((base, opts), (None, None))
+    if known != version:
         claims = table(spark, base, "dedup_claims") if opts.use_claims else None
-        runs[key] = settle(
+        run = settle(
             requests(spark, base),
             table(spark, base, "accounts"),
             table(spark, base, "processing_nodes"),
@@ -42,7 +45,8 @@ def settled(spark: SparkSession, base: str, opts: SettleOptions = SettleOptions(
             claims,
             opts,
         )
-    return runs[key]
+        runs[base, opts] = version, run
+    return run
 
 
 def forget(spark: SparkSession) -> None:

@@ -119,6 +119,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def table_version(spark: SparkSession, base: str, name: str) -> tuple[int, int, int]:
+    """Files, bytes and modification time of a table; another value means that it was written anew."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    content = store.getContentSummary(path)
+    return content.getFileCount(), content.getLength(), store.getFileStatus(path).getModificationTime()
+
+
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per ``seq``: the stream redelivers some requests as exact copies.
 
