@@ -163,12 +163,6 @@ def progress(runs: DataFrame, width: int) -> DataFrame:
     return counted.join(totals, "mode").withColumn("percent", round2(F.col("index") * 100 / F.col("n")))
 
 
-# Windows up to this many rows take Spark's running percentile over the window
-# frame (cost quadratic in the window size); larger ones the grouped O(n log n)
-# prefix quantiles of remitflow.operators.quantiles.
-FRAME_PERCENTILE_ROWS = 4_096
-
-
 def _running_p95(pdf):
     import pandas as pd
 
@@ -180,25 +174,18 @@ def _running_p95(pdf):
     )
 
 
-def window_progress(
-    runs: DataFrame, width_ms: int = config.WINDOW_MS, frame_rows: int = FRAME_PERCENTILE_ROWS
-) -> DataFrame:
+def window_progress(runs: DataFrame, width_ms: int = config.WINDOW_MS) -> DataFrame:
     """After each row, the running figures of the window it falls in.
 
     Counts, sums and the mean grow incrementally over the window frame. The
-    running p95 is Spark's percentile over the frame while every (mode,
-    window) has at most ``frame_rows`` rows (counted first); the frame
-    re-sorts its values per row, so beyond that the windows go through the
-    grouped prefix quantiles instead, O(n log n) per window.
+    running p95 comes from prefix quantiles, O(n log n) for each (mode, window);
+    Spark's percentile over a frame would sort its values again for every row.
     """
     w = with_window(runs, width_ms)
     frame = Window.partitionBy("mode", "window_start_ms").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     key = F.when(has_text("idempotency_key"), F.col("idempotency_key"))
     first_of_key = F.row_number().over(Window.partitionBy("mode", "window_start_ms", key).orderBy("seq")) == 1
     i = _one_or_zero
-    biggest = w.groupBy("mode", "window_start_ms").count().agg(F.max("count")).first()[0] or 0
-    by_frame = biggest <= frame_rows
-    p95 = F.percentile(F.col("elapsed_ms"), F.lit(0.95)).over(frame) if by_frame else F.lit(None).cast("double")
     out = w.withColumn("__first", first_of_key & key.isNotNull()).select(
         "mode",
         "seq",
@@ -209,16 +196,13 @@ def window_progress(
         F.sum(i(F.col("status") == DUPLICATE_REJECTED)).over(frame).alias("duplicates"),
         F.sum(i(F.col("late"))).over(frame).alias("late"),
         round2(F.coalesce(F.avg("elapsed_ms").over(frame), F.lit(0.0))).alias("avg_latency_ms"),
-        p95.alias("p95_raw"),
     )
-    if not by_frame:
-        ranked = (
-            w.select("mode", "window_start_ms", "seq", "elapsed_ms")
-            .groupBy("mode", "window_start_ms")
-            .applyInPandas(_running_p95, "mode string, seq long, p95_raw double")
-        )
-        out = out.drop("p95_raw").join(ranked, ["mode", "seq"])
-    return out.select(
+    p95 = (
+        w.select("mode", "window_start_ms", "seq", "elapsed_ms")
+        .groupBy("mode", "window_start_ms")
+        .applyInPandas(_running_p95, "mode string, seq long, p95_raw double")
+    )
+    return out.join(p95, ["mode", "seq"]).select(
         "mode", "seq", "window_start_ms", "total", "unique_keys", "success", "duplicates", "late", "avg_latency_ms",
         round2(F.coalesce(F.col("p95_raw"), F.lit(0.0))).alias("p95_latency_ms"),
     )
