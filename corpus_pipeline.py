@@ -27,8 +27,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """
     classes = near_duplicates.near_duplicate_classes(docs)
     first = classes.where("doc_id = class_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(*docs.columns)
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    copy = F.md5(F.coalesce("text", F.lit(""))).alias("_copy")
+    named = docs.where("doc_id is not null").select(copy).distinct()
+    unnamed = docs.where("doc_id is null").select("*", copy).join(named, "_copy", "left_anti")
+    return kept.union(unnamed.select(*docs.columns))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -88,6 +88,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_stay_unless_a_named_one_has_their_text(spark):
+    texts = [prose(i, 60) for i in range(4)]
+    rows = [(0, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    got = sorted((r["doc_id"] is None, r["text"]) for r in kept.collect())
+    assert got == sorted([(False, texts[0]), (False, texts[1]), (True, texts[2]), (True, texts[3])])
+
+
 def test_repeated_passages_are_found_and_cut_once(spark):
     shared = prose(7, 70)
     texts = [f"{prose(10 + i, 60)} {shared} {prose(40 + i, 60)}" for i in range(4)] + [prose(80, 200), *ODD]
