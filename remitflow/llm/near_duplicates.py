@@ -1,8 +1,8 @@
 """Classes of near-duplicate documents by ProbMinHash, banding and verification.
 
-A document is the set of its five-word windows, each weighted by how often it
-occurs. ProbMinHash gives signatures whose parts agree with the probability
-Jaccard similarity of two such weighted sets. Documents that agree in a band of
+A document is the set of its five-word windows; how often one occurs does not
+matter. ProbMinHash gives signatures whose parts agree with a probability equal
+to the Jaccard similarity of two such sets. Documents that agree in a band of
 parts are candidates. Each is compared with one pivot of its band, never with
 all of them, and the windows of both texts decide. Bands that still hold several
 classes get new random pivots until a turn finds no further link.
@@ -28,8 +28,8 @@ _HASH_BITS = np.uint64(44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def weighted_windows(texts: Texts, size: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, hash and count of every distinct window of ``size`` words.
+def distinct_windows(texts: Texts, size: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every distinct window of ``size`` words.
 
     A text of fewer words has one window, which holds all of them; a text
     without words has none.
@@ -43,15 +43,14 @@ def weighted_windows(texts: Texts, size: int = WINDOW_WORDS) -> tuple[np.ndarray
         whole = texts.ranges.hash(words.start[words.first[short]], words.end[words.first[short + 1] - 1])
         rows, windows = np.concatenate([rows, short]), np.concatenate([windows, whole])
     keys = np.sort((rows.astype(np.uint64) << _HASH_BITS) | (windows >> np.uint64(20)))
-    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
-    keys, counts = keys[new], np.diff(np.append(new, len(keys)))
-    return (keys >> _HASH_BITS).astype(np.int64), keys & np.uint64((1 << 44) - 1), counts
+    keys = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+    return (keys >> _HASH_BITS).astype(np.int64), keys & np.uint64((1 << 44) - 1)
 
 
-def prob_minhash(rows: np.ndarray, items: np.ndarray, weights: np.ndarray, n: int, parts: int) -> np.ndarray:
-    """Signatures (``n`` x ``parts``) of ``n`` weighted sets.
+def prob_minhash(rows: np.ndarray, items: np.ndarray, n: int, parts: int) -> np.ndarray:
+    """Signatures (``n`` x ``parts``) of ``n`` sets.
 
-    Every item sends arrivals at a rate equal to its weight, each to a random
+    Every item sends arrivals at the same rate, each to a random
     part; a part keeps the item that arrives first. An item stops once its next
     arrival would be later than the latest part of its set, so large sets cost
     little more than one arrival for each item.
@@ -63,7 +62,7 @@ def prob_minhash(rows: np.ndarray, items: np.ndarray, weights: np.ndarray, n: in
     while len(rows):
         tick = (np.arange(sent, sent + burst, dtype=np.uint64) + np.uint64(1)) * _STEP
         noise = mix(items[:, None] + tick)
-        wait = -np.log(((noise >> np.uint64(24)).astype(np.float64) + 0.5) / (1 << 40)) / weights[:, None]
+        wait = -np.log(((noise >> np.uint64(24)).astype(np.float64) + 0.5) / (1 << 40))
         arrival = clock[:, None] + np.cumsum(wait, axis=1)
         part = rows[:, None] * parts + (noise & np.uint64((1 << 24) - 1)).astype(np.int64) % parts
         np.minimum.at(first, part.ravel(), arrival.ravel())
@@ -72,7 +71,7 @@ def prob_minhash(rows: np.ndarray, items: np.ndarray, weights: np.ndarray, n: in
         latest = first.reshape(n, parts).max(axis=1)
         clock = arrival[:, -1]
         on = clock < latest[rows]
-        rows, items, weights, clock = rows[on], items[on], weights[on], clock[on]
+        rows, items, clock = rows[on], items[on], clock[on]
         sent += burst
         burst = int(min(64, max(1, 100_000 // max(len(rows), 1))))
     return owner.reshape(n, parts)
@@ -81,8 +80,8 @@ def prob_minhash(rows: np.ndarray, items: np.ndarray, weights: np.ndarray, n: in
 def _band_keys(column: pa.Array) -> pa.Array:
     out = []
     for texts in slices(column):
-        rows, items, counts = weighted_windows(texts)
-        parts = prob_minhash(rows, items, counts, len(texts), BANDS * BAND_PARTS)
+        rows, items = distinct_windows(texts)
+        parts = prob_minhash(rows, items, len(texts), BANDS * BAND_PARTS)
         parts = parts.reshape(len(texts), BANDS, BAND_PARTS)
         keys = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64) * _STEP, parts.shape[:2])
         for i in range(BAND_PARTS):
@@ -103,7 +102,7 @@ def _similarities(left: pa.Array, right: pa.Array) -> pa.Array:
         for column in (left[start : start + most], right[start : start + most]):
             keys = []
             for texts in slices(column):
-                rows, items, _ = weighted_windows(texts)
+                rows, items = distinct_windows(texts)
                 keys.append(((rows + texts.first_row).astype(np.uint64) << _HASH_BITS) | items)
             both.append(np.concatenate(keys))
         keys = np.sort(np.concatenate(both))

@@ -88,6 +88,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_a_line_repeated_often_does_not_hide_a_near_duplicate(spark):
+    texts = []
+    for i in range(20):
+        start, line = prose(i, 90), prose(50 + i, 10)
+        texts += [f"{start} {line}", f"{start} {' '.join([line] * 30)}"]
+    got = near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in range(40)}
+
+
 def test_documents_without_an_id_stay_unless_a_named_one_has_their_text(spark):
     texts = [prose(i, 60) for i in range(4)]
     rows = [(0, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[3])]
