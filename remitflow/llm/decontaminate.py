@@ -1,142 +1,35 @@
-"""Benchmark items that leaked into training documents, also reworded, by latent semantic retrieval.
+"""Benchmark items that leaked into training documents, also reworded.
 
-Passages of 32 words become TF-IDF vectors over hashed terms. A randomised SVD,
-whose products with the passage matrix run in Spark tasks, gives a latent space
-in which rewordings stay close. Passages of documents near a passage of an item
-are candidates; the longest common subsequence of words with the item, and the
-item's answer, decide.
+The longest common subsequence of words with an item, and the item's answer,
+decide. It can't be longer than the number of words that a stretch of a document
+shares with the item, so only stretches that share enough words are compared,
+and no leak is lost. An item's most common words count as shared everywhere;
+the others tell most stretches apart.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from remitflow.llm.linear import sample_by_hash
-from remitflow.llm.textarrays import Texts, slices
+from remitflow.llm.textarrays import slices
 from remitflow.llm.toxicity import letter_words
 
-TERMS = 4096
-FACTORS = 48
 BLOCK_WORDS = 16
-#: Documents whose passages the latent space is fitted to; every document is searched.
-SAMPLE_DOCS = 5_000
-COSINE = 0.65
+#: Blocks by which a stretch is longer than the item, for added words and any place between two blocks.
+MORE_BLOCKS = 3
 SUBSEQUENCE = 0.6
 ANSWER = 0.5
 ANSWER_WORDS = 5
+#: Share of an item's words that count as shared everywhere; below SUBSEQUENCE.
+COMMON_WORDS = 0.4
 LEAKS = "doc_id bigint, item_id bigint, cosine double, common double, answer double"
 
 
-def term_counts(batches):
-    """How many blocks of words hold each term, over all texts of a task."""
-    total, blocks = np.zeros(TERMS, np.int64), 0
-    for batch in batches:
-        for texts in slices(batch.column(0)):
-            terms, starts, _ = _blocks(texts)
-            block = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(terms))))
-            keys = np.sort(block * TERMS + terms)
-            total += np.bincount(keys[np.append(keys[1:] != keys[:-1], True)[: len(keys)]] % TERMS, minlength=TERMS)
-            blocks += len(starts)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, TERMS)), pa.array(np.append(blocks, total))], ["term", "n"])
-
-
-def _blocks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Term of every word, first word of every block of BLOCK_WORDS words, and the text of each block."""
-    words = letter_words(texts)
-    terms = (words.hashes() % np.uint64(TERMS)).astype(np.int64)
-    number = -(-words.counts // BLOCK_WORDS)
-    rows = np.repeat(np.arange(len(texts)), number)
-    starts = words.first[:-1][rows] + BLOCK_WORDS * (np.arange(len(rows)) - np.repeat(np.cumsum(number) - number, number))
-    return terms, starts, rows
-
-
-def passage_vectors(texts: Texts, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sum of the rows of ``table`` for the terms of each passage of two blocks, its first word, and its text.
-
-    A text of one block is one passage.
-    """
-    terms, starts, rows = _blocks(texts)
-    sums = np.zeros((len(starts), table.shape[1]), table.dtype)
-    ends = np.append(starts[1:], len(terms))
-    for i in range(BLOCK_WORDS):
-        at = starts + i
-        short = at >= ends
-        sums += np.where(short[:, None], 0, table[terms[np.where(short, starts, at)]])
-    whole = sums.copy()
-    follows = np.flatnonzero(rows[1:] == rows[:-1])
-    whole[follows] += sums[follows + 1]
-    # the last block belongs to the passage before it; alone it would be too short to compare
-    only = np.bincount(rows, minlength=len(texts))[rows] == 1
-    use = only | np.append(rows[1:] == rows[:-1], False)[: len(rows)]
-    return whole[use], starts[use], rows[use]
-
-
-@dataclass
-class LatentSpace:
-    """``table``: for each term its idf-weighted place in the latent space, from the mean word."""
-
-    table: np.ndarray
-
-    def place(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        vectors, starts, rows = passage_vectors(texts, self.table)
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6), starts, rows
-
-
-def fit_space(docs: DataFrame, items: pa.Array, sample_docs: int = SAMPLE_DOCS) -> LatentSpace:
-    """Randomised SVD of the TF-IDF passages of a sample of ``docs`` (doc_id, text) and of all ``items``.
-
-    Term frequencies are counted over all documents. Each product of the
-    passage matrix with a narrow one is summed up by Spark, row by row.
-    """
-    found = docs.select("text").mapInArrow(term_counts, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(TERMS + 1)
-    for row in found:
-        counts[row["term"] + 1] = row["n"]
-    idf = np.log((counts[0] + 1) / (counts[1:] + 1)) + 0.01
-    sample = sample_by_hash(docs, "doc_id", sample_docs).select("text")
-
-    def gram(texts: Texts, basis: np.ndarray) -> np.ndarray:
-        """Transposed passages times passages times ``basis``, without a dense passage matrix."""
-        full = np.zeros((TERMS, basis.shape[1]))
-        terms, starts, _ = _blocks(texts)
-        if len(starts):
-            ends = np.append(starts[1:], len(terms))
-            image = np.add.reduceat((idf[:, None] * basis)[terms], starts, axis=0)
-            image = np.repeat(image, ends - starts, axis=0)
-            for i in range(full.shape[1]):
-                full[:, i] = np.bincount(terms, image[:, i], TERMS)
-        return idf[:, None] * full
-
-    def multiply(basis: np.ndarray) -> np.ndarray:
-        def part(batches):
-            total = np.zeros((TERMS, basis.shape[1]))
-            for batch in batches:
-                for texts in slices(batch.column(0)):
-                    total += gram(texts, basis)
-            column, term = np.meshgrid(np.arange(basis.shape[1]), np.arange(TERMS))
-            yield pa.RecordBatch.from_arrays([pa.array(term.ravel()), pa.array(column.ravel()), pa.array(total.ravel())], ["term", "factor", "x"])
-
-        summed = sample.mapInArrow(part, "term bigint, factor bigint, x double").groupBy("term", "factor").agg(F.sum("x").alias("x")).toArrow()
-        out = np.zeros_like(basis)
-        out[summed["term"].to_numpy(), summed["factor"].to_numpy()] = summed["x"].to_numpy()
-        own = sum((gram(t, basis) for t in slices(items)), np.zeros_like(basis))
-        # the items weigh as much as the sample, so that the space tells them apart
-        return out / max(np.linalg.norm(out), 1e-9) + own / max(np.linalg.norm(own), 1e-9)
-
-    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((TERMS, FACTORS)))[0]
-    for _ in range(2):
-        basis = np.linalg.qr(multiply(basis))[0]
-    # each direction counts alike; else the language of a passage would outweigh its words
-    energy = np.abs(np.einsum("ij,ij->j", basis, multiply(basis)))
-    table = (idf[:, None] * basis / np.sqrt(np.maximum(energy, energy.max() * 1e-6))).astype(np.float32)
-    share = counts[1:] / max(counts[1:].sum(), 1)
-    return LatentSpace(table - (share @ table).astype(np.float32))
-
-
 def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
     """Length of the longest common subsequence, with the rows of the table as bits of one integer."""
     where: dict[int, int] = {}
@@ -149,67 +42,101 @@ def common_subsequence(left: np.ndarray, right: np.ndarray) -> int:
     return len(left) - row.bit_count()
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, space: LatentSpace | None = None) -> DataFrame:
+def telling_words(items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted words of all ``items``, which of them count for which item, and how many an item needs.
+
+    The table has one more row, for all other words.
+    """
+    words, spread = np.unique(np.concatenate([np.unique(x) for x in items]), return_counts=True)
+    table = np.zeros((len(words) + 1, len(items)), np.uint8)
+    need = np.zeros(len(items), np.int64)
+    for i, item in enumerate(items):
+        own, times = np.unique(np.searchsorted(words, item), return_counts=True)
+        order = np.argsort(-spread[own], kind="stable")
+        own, times = own[order], times[order]
+        counts = np.cumsum(times) > COMMON_WORDS * len(item)
+        table[own[counts], i] = 1
+        need[i] = math.ceil(SUBSEQUENCE * len(item) - 1e-9) - times[~counts].sum()
+    return words, table, need
+
+
+def _cosine(left: np.ndarray, right: np.ndarray) -> float:
+    a, b = Counter(left.tolist()), Counter(right.tolist())
+    size = lambda c: math.sqrt(sum(n * n for n in c.values()))
+    return sum(n * b[x] for x, n in a.items()) / (size(a) * size(b))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of documents (doc_id, text) and benchmark items (item_id, text) that they contain, one row each.
 
-    ``cosine`` is the similarity of the closest passages, ``common`` the share
-    of the item's words that a stretch of the document has in the same order,
-    ``answer`` that share for the item's last words, where the answer stands. A
-    leak has at least 0.6 of the item and half of its answer, or nearly all of
-    the item. Items without words, null texts and rows without an id match
-    nothing; repeated rows give repeated rows. The benchmark travels to all
-    tasks: it is a question set, not a corpus.
+    ``common`` is the share of the item's words that a stretch of the document
+    has in the same order, ``answer`` that share for the item's last words, where
+    the answer stands, and ``cosine`` the similarity of the word counts of the
+    item and the stretch. A leak has at least 0.6 of the item and half of its
+    answer, or nearly all of the item. Items without words, null texts and rows
+    without an id match nothing; repeated rows give repeated rows. The benchmark
+    travels to all tasks: it is a question set, not a corpus.
     """
-    items = benchmark.where("item_id is not null").select("item_id", "text").dropDuplicates(["item_id"]).toArrow()
-    ids, texts = items["item_id"].to_pylist(), items["text"].combine_chunks() if len(items) else pa.array([], pa.string())
-    if isinstance(texts, pa.ChunkedArray):
-        texts = pa.concat_arrays(texts.chunks) if texts.num_chunks else pa.array([], pa.string())
+    items = benchmark.where("item_id is not null").select("item_id", "text").dropDuplicates(["item_id"])
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    space = space or fit_space(docs, texts)
-    vectors, owners, begins, words = [], [], [], []
-    for part in slices(texts):
+    return _search(docs, items)
+
+
+def _search(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The leaks of ``items``, which are sent to every task."""
+    read, ids, wanted = items.toArrow(), [], []
+    for part in slices(read["text"]) if len(read) else ():
         own = letter_words(part)
         hashes = own.hashes()
-        placed, starts, rows = space.place(part)
-        nth = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        # every other passage and the last one cover the item
-        use = (nth % 2 == 0) | (nth == np.bincount(rows, minlength=len(part))[rows] - 1)
-        vectors.append(placed[use])
-        owners += (rows[use] + len(words)).tolist()
-        begins += (starts - own.first[rows])[use].tolist()
-        words += [hashes[a:b] for a, b in zip(own.first, own.first[1:])]
-    queries = np.concatenate(vectors).T.copy() if vectors else np.zeros((FACTORS, 0), np.float32)
-    owner, begin = np.array(owners, np.int64), np.array(begins, np.int64)
-    kinds = [frozenset(w.tolist()) for w in words]
+        for i in np.flatnonzero(own.counts).tolist():
+            ids.append(read["item_id"][part.first_row + i].as_py())
+            wanted.append(hashes[own.first[i] : own.first[i + 1]])
+    if not ids:
+        return docs.sparkSession.createDataFrame([], LEAKS)
+    words, table, need = telling_words(wanted)
+    kinds = [frozenset(w.tolist()) for w in wanted]
+    span = np.array([-(-len(w) // BLOCK_WORDS) + MORE_BLOCKS for w in wanted])
+
+    def candidates(own, hashes: np.ndarray):
+        """Text, first and last word of stretches, each with an item of which it may hold enough."""
+        at = np.searchsorted(words[:-1], hashes)
+        at = np.where(words[at] == hashes, at, len(words))
+        number = -(-own.counts // BLOCK_WORDS)
+        rows = np.repeat(np.arange(len(number)), number)
+        end = np.cumsum(number)[rows]
+        block = np.arange(len(rows))
+        starts = own.first[rows] + BLOCK_WORDS * (block - end + number[rows])
+        shared = np.zeros((len(rows) + 1, len(wanted)), np.int32)
+        np.cumsum(np.add.reduceat(table[at], starts, axis=0, dtype=np.uint8), axis=0, out=shared[1:])
+        for size in np.unique(span):
+            some = np.flatnonzero(span == size)
+            counts = shared[:, some]
+            found, item = np.nonzero(counts[np.minimum(block + size, end)] - counts[:-1] >= need[some])
+            last = np.minimum(starts[found] + size * BLOCK_WORDS, own.first[rows[found] + 1])
+            yield from zip(rows[found].tolist(), starts[found].tolist(), last.tolist(), some[item].tolist())
 
     def search(batches):
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
             for part in slices(batch.column(1)):
-                placed, starts, rows = space.place(part)
-                if not len(rows) or not queries.shape[1]:
-                    continue
                 own = letter_words(part)
+                if not len(own):
+                    continue
                 hashes = own.hashes()
                 plain = hashes.tolist()
                 best: dict[tuple[int, int], tuple[float, float, float]] = {}
-                near = placed @ queries
-                at, query = np.nonzero(near >= COSINE)
-                for a, q in zip(at.tolist(), query.tolist()):
-                    row, item = int(rows[a]), int(owner[q])
-                    wanted = words[item]
-                    first = max(int(own.first[row]), int(starts[a]) - int(begin[q]) - BLOCK_WORDS)
-                    last = min(int(own.first[row + 1]), first + len(wanted) + 3 * BLOCK_WORDS)
+                for row, first, last, i in candidates(own, hashes):
+                    item = wanted[i]
                     # each word that is missing shortens the common subsequence by one at least
-                    if len(kinds[item].difference(plain[first:last])) > (1 - SUBSEQUENCE) * len(wanted):
+                    if len(kinds[i].difference(plain[first:last])) > (1 - SUBSEQUENCE) * len(item) + 1e-9:
                         continue
                     passage = hashes[first:last]
-                    common = common_subsequence(wanted, passage) / len(wanted)
-                    end = wanted[-ANSWER_WORDS:]
+                    common = common_subsequence(item, passage) / len(item)
+                    end = item[-ANSWER_WORDS:]
                     answer = common_subsequence(end, passage) / len(end)
                     if common >= 0.9 or common >= SUBSEQUENCE and answer >= ANSWER:
-                        found = (common, answer, float(near[a, q]))
-                        best[row, item] = max(best.get((row, item), found), found)
+                        found = (common, answer, _cosine(item, passage))
+                        best[row, i] = max(best.get((row, i), found), found)
                 if best:
                     yield pa.RecordBatch.from_arrays(
                         [

@@ -133,6 +133,23 @@ def test_leaked_items_are_found_also_reworded(spark):
     assert decontaminate.find_leaks(frame(spark, docs), benchmark.limit(0)).count() == 0
 
 
+def test_reworded_items_of_all_lengths_are_found_at_every_offset(spark):
+    r = random.Random(5)
+    items = [prose(700 + n, n) for n in (15, 16, 24, 32, 45, 60)]
+    docs, want = [], set()
+    for i, item in enumerate(items):
+        words = item.split()
+        for offset in range(32):
+            # 0.6 of the words stay, three of the last five among them
+            changed = r.sample(range(len(words) - 5), len(words) * 2 // 5 - 2) + r.sample(range(len(words) - 5, len(words)), 2)
+            reworded = ["other" if k in changed else w for k, w in enumerate(words)]
+            want.add((len(docs), i))
+            docs.append(" ".join([*prose(800 + offset, 64 + offset).split(), *reworded, prose(900 + offset, 70)]))
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(frame(spark, docs), benchmark).collect()}
+    assert (len(want - got), got - want) == (0, set())
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_piecewise_ids_equal_direct_encoding(name):
     from tokenizers import Tokenizer
