@@ -1,10 +1,10 @@
-"""Passages that occur more than once in a corpus, by a sparse suffix array.
+"""Passages that occur more than once in a corpus, by the hashes of their 50-word runs.
 
-Only the suffixes that start at content-selected positions are kept: where the
-hash of the next 26 words is the smallest among 25 neighbours. Two copies of any
-50 words select a common position. The suffixes are sorted over the cluster,
-each is compared with the one before it, and the match is extended word by word
-to the left and to the right.
+Positions are selected by content: where the hash of the next 26 words is the
+smallest among 25 neighbours. Two copies of any 50 words select a common
+position, so only runs of 50 words around 26 selected words that recur can
+recur themselves. These runs are counted exactly, and each learns of the first
+place that has the same words.
 """
 
 from __future__ import annotations
@@ -20,8 +20,7 @@ MIN_WORDS = 50
 GRAM = 26
 WINDOW = MIN_WORDS - GRAM + 1
 SPANS = "doc_id bigint, start_word int, end_word int, other_doc_id bigint, later boolean"
-SUFFIX = "doc_id bigint, at int, gram bigint, original boolean, before binary, after binary"
-ORDER = ["gram", "after", "before", "doc_id", "at"]
+RUNS = "doc_id bigint, start_word int, run bigint"
 
 
 def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -45,10 +44,10 @@ def selected(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     least[rows[: len(least)] != rows[WINDOW - 1 :]] = 0  # runs that leave the text
     padded = np.concatenate([np.zeros(WINDOW - 1, np.uint64), least, np.zeros(WINDOW - 1, np.uint64)])
     chosen = _sliding(padded, WINDOW, np.maximum) == grams
-    # in a run of one repeated word every position ties; one in WINDOW is enough there
+    # in a run of one repeated word every position ties; one in WINDOW and both ends are enough there
     same = np.concatenate([[False], (grams[1:] == grams[:-1]) & (rows[1:] == rows[:-1])])
     run = np.arange(len(grams)) - np.maximum.accumulate(np.where(same, 0, np.arange(len(grams))))
-    chosen &= run % WINDOW == 0
+    chosen &= (run % WINDOW == 0) | ~np.append(same[1:], False)
     return rows[chosen], (at - words.first[rows])[chosen], grams[chosen]
 
 
@@ -63,124 +62,52 @@ def _positions(batches):
             )
 
 
-def _suffixes(batches):
-    """From (doc_id, text, places) the suffixes at these places, with the words next to them as 32-bit hashes."""
-    reach = WINDOW - 1
+def _runs(batches):
+    """From (doc_id, text, places) the runs of MIN_WORDS words that hold the GRAM words at one of these places."""
     for batch in batches:
-        ids, places = batch.column(0).to_pylist(), batch.column(2)
+        ids, places = np.array(batch.column(0).to_pylist(), object), batch.column(2)
         for texts in slices(batch.column(1)):
             words = texts.split()
-            hashes = words.hashes()
-            _, grams = words.windows(GRAM, hashes)
-            starts = np.cumsum(np.maximum(words.counts - GRAM + 1, 0)) - np.maximum(words.counts - GRAM + 1, 0)
+            first, runs = words.windows(MIN_WORDS)
             own = places[texts.first_row : texts.first_row + len(texts)]
-            at, original = (own.flatten().field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
-            rows = np.repeat(np.arange(len(texts)), own.value_lengths().to_numpy())
-            fits = at + GRAM <= words.counts[rows]  # a repeated id may have another text
-            at, rows, original = at[fits].astype(np.int64), rows[fits], original[fits]
-            short = np.concatenate([np.zeros(reach, np.uint32), (hashes >> np.uint64(32)).astype(np.uint32) | 1, np.zeros(reach, np.uint32)])
-            word = words.first[rows] + at
-            steps = np.arange(reach)
-            # nearest word first on both sides; zero beyond the text
-            before = short[(word + reach - 1)[:, None] - steps] * (steps < at[:, None])
-            after = short[(word + GRAM + reach)[:, None] + steps] * (steps < (words.counts[rows] - at - GRAM)[:, None])
-            pack = lambda m: pa.array([m[i].tobytes() for i in range(len(m))], pa.binary())
+            at, rows = own.flatten().to_numpy(), np.repeat(np.arange(len(texts)), own.value_lengths().to_numpy())
+            inside = at < words.counts[rows]  # a repeated id may have another text
+            marks = np.zeros(len(words) + 1, np.int64)
+            marks[words.first[rows[inside]] + at[inside] + 1] = 1
+            before = np.cumsum(marks)
+            use = before[first + WINDOW] > before[first]
+            first, runs = first[use], runs[use]
+            rows = np.searchsorted(words.first, first, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array([ids[texts.first_row + r] for r in rows.tolist()], pa.int64()), pa.array(at.astype(np.int32)),
-                    pa.array(grams[starts[rows] + at].view(np.int64)), pa.array(original), pack(before.astype("<u4")), pack(after.astype("<u4")),
+                    pa.array(ids[texts.first_row + rows], pa.int64()),
+                    pa.array((first - words.first[rows]).astype(np.int32)), pa.array(runs.view(np.int64)),
                 ],
-                ["doc_id", "at", "gram", "original", "before", "after"],
+                ["doc_id", "start_word", "run"],
             )
 
 
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many leading values two rows have in common, up to the end of either text."""
-    differ = (a != b) | (a == 0)
-    return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
-
-
-def _compare(batches):
-    """Compare each suffix with the one before it; also pass on the first and last suffix of the task."""
-    names = [c.split()[0] for c in SUFFIX.split(", ")]
-    held = first = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch]).select(names)
-        if not len(table):
-            continue
-        first = first if first is not None else table.slice(0, 1)
-        table = pa.concat_tables([held, table]) if held is not None else table
-        held = table.slice(len(table) - 1)
-        yield from _spans(table)
-    if held is not None:
-        edges = pa.concat_tables([first, held]).combine_chunks()
-        yield _result(len(edges), suffix=edges)
-
-
-def _spans(table: pa.Table):
-    doc, at, gram, original = (table[c].to_numpy() for c in ("doc_id", "at", "gram", "original"))
-    same = np.flatnonzero(gram[1:] == gram[:-1])
-    for part in np.array_split(same, max(1, len(same) // 20_000)):
-        if not len(part):
-            continue
-        sides = []
-        for name in ("before", "after"):
-            pair = [
-                np.frombuffer(b"".join(table[name].take(pa.array(part + i)).to_pylist()), "<u4").reshape(len(part), -1)
-                for i in (0, 1)
-            ]
-            sides.append(_common(*pair))
-        left, right = sides
-        part, left, right = (x[left + right + GRAM >= MIN_WORDS] for x in (part, left, right))
-        for own, other in ((part, part + 1), (part + 1, part)):
-            later = (doc[own] > doc[other]) | ((doc[own] == doc[other]) & (at[own] > at[other]))
-            yield _result(
-                len(own), doc_id=doc[own], start_word=at[own] - left, end_word=at[own] + GRAM + right,
-                other_doc_id=doc[other], later=later,
-            )
-            # both neighbours may be later copies although the corpus has an earlier one of these words
-            own, other = (x[~later & ~original[own]] for x in (own, other))
-            yield _result(
-                len(own), doc_id=doc[own], start_word=at[own], end_word=at[own] + GRAM, other_doc_id=doc[other],
-                later=np.ones(len(own), bool),
-            )
-
-
-def _result(n: int, suffix: pa.Table | None = None, **columns) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.bool_(), pa.int64(), pa.int32(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
-    arrays = [pa.array(columns[c.split()[0]]) if columns else pa.nulls(n) for c in SPANS.split(", ")]
-    arrays += [suffix[c.split()[0]].combine_chunks() if suffix is not None else pa.nulls(n) for c in SUFFIX.split(", ")]
-    names = [c.split()[0] for c in SPANS.split(", ")] + ["edge_" + c.split()[0] for c in SUFFIX.split(", ")]
-    return pa.RecordBatch.from_arrays([a.cast(k) for a, k in zip(arrays, kinds)], names)
-
-
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Every stretch of 50 or more words of ``docs`` (doc_id, text) that also occurs elsewhere.
 
     One row for each stretch: doc_id, start_word, end_word (exclusive),
     other_doc_id (a document with a copy of part of it) and ``later``: whether
     an earlier copy exists, by doc_id and place. Stretches with and without an
-    earlier copy are told apart, so they may touch or overlap, and a later one may
-    be shorter than 50 words. Copies within one document count too. Null and short texts and rows without an id have no stretches;
+    earlier copy are told apart, so they may touch or overlap. Copies within one document count too. Null and short texts and rows without an id have no stretches;
     repeated rows count once.
     """
     rows = docs.where("doc_id is not null").select("doc_id", "text")
     places = reliable_checkpoint(rows.mapInArrow(_positions, "doc_id bigint, at int, gram bigint"))
-    here = F.struct("doc_id", "at")
-    grams = places.groupBy("gram").agg(F.count("*").alias("n"), F.min(here).alias("first")).where("n > 1")
-    original = (here == F.col("first")).alias("original")
-    by_doc = places.join(grams, "gram").groupBy("doc_id").agg(F.collect_set(F.struct("at", original)).alias("places"))
-    suffixes = reliable_checkpoint(
-        rows.join(by_doc, "doc_id").select("doc_id", "text", "places").mapInArrow(_suffixes, SUFFIX)
+    grams = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    by_doc = places.join(grams, "gram").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+    runs = reliable_checkpoint(rows.join(by_doc, "doc_id").select("doc_id", "text", "places").mapInArrow(_runs, RUNS))
+    here = F.struct("doc_id", "start_word")
+    copies = runs.groupBy("run").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first <> last")
+    later = here != F.col("first")
+    spans = runs.join(copies, "run").select(
+        "doc_id", "start_word", (F.col("start_word") + MIN_WORDS).alias("end_word"),
+        F.when(later, F.col("first.doc_id")).otherwise(F.col("last.doc_id")).alias("other_doc_id"), later.alias("later"),
     )
-    kind = SPANS + ", " + ", ".join("edge_" + c for c in SUFFIX.split(", "))
-    ordered = suffixes.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
-    found = reliable_checkpoint(ordered.mapInArrow(_compare, kind))
-    # neighbours that the partitions keep apart: two rows of each task, compared once more
-    edges = found.where("edge_gram is not null").select(*(F.col("edge_" + c.split()[0]).alias(c.split()[0]) for c in SUFFIX.split(", ")))
-    rest = edges.repartition(1).sortWithinPartitions(*ORDER).mapInArrow(_compare, kind)
-    names = [c.split()[0] for c in SPANS.split(", ")]
-    spans = found.select(names).union(rest.select(names)).where("doc_id is not null")
     return spans.groupBy("doc_id", "later").applyInArrow(_merge, SPANS)
 
 

@@ -121,6 +121,29 @@ def test_repeated_passages_are_found_and_cut_once(spark):
     assert [i for i in range(4) if middle in kept[i]] == [0]
 
 
+def test_every_run_of_50_repeated_words_is_found_and_later_copies_go_whole(spark):
+    r = random.Random(4)
+    shared = [prose(i, 50 + 5 * i).split() for i in range(6)]
+    texts = []
+    for i in range(60):
+        # copies of which some have a changed word, between words of their own
+        copy = [w if r.random() > 0.008 else f"own{i}" for w in shared[i % 6]]
+        texts.append(" ".join([*prose(100 + i, r.randint(0, 40)).split(), *copy, *prose(200 + i, r.randint(0, 40)).split()]))
+    texts += ["so " * 90 + prose(300, 30), "so " * 61 + prose(300, 30)]
+    seen, want = {}, {True: set(), False: set()}
+    for i, text in enumerate(texts):
+        words = text.split()
+        for at in range(len(words) - 49):
+            seen.setdefault(tuple(words[at : at + 50]), []).append((i, at))
+    for places in seen.values():
+        for n, (i, at) in enumerate(places if len(places) > 1 else []):
+            want[n > 0] |= {(i, at + k) for k in range(50)}
+    got = {True: set(), False: set()}
+    for row in repeated_passages.repeated_passages(frame(spark, texts)).collect():
+        got[row["later"]] |= {(row["doc_id"], k) for k in range(row["start_word"], row["end_word"])}
+    assert got == want
+
+
 def test_leaked_items_are_found_also_reworded(spark):
     items = [prose(i, 40) for i in range(8)]
     reworded = " ".join("so" if i % 9 == 4 else w for i, w in enumerate(items[3].split()))
