@@ -9,6 +9,7 @@ the others tell most stretches apart.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections import Counter
 
@@ -27,6 +28,8 @@ ANSWER = 0.5
 ANSWER_WORDS = 5
 #: Share of an item's words that count as shared everywhere; below SUBSEQUENCE.
 COMMON_WORDS = 0.4
+#: About how many items are read and sent to the tasks at a time.
+ITEMS = 500
 LEAKS = "doc_id bigint, item_id bigint, cosine double, common double, answer double"
 
 
@@ -75,11 +78,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item and the stretch. A leak has at least 0.6 of the item and half of its
     answer, or nearly all of the item. Items without words, null texts and rows
     without an id match nothing; repeated rows give repeated rows. The benchmark
-    travels to all tasks: it is a question set, not a corpus.
+    is searched for in blocks of items, so its size doesn't matter to a task.
     """
     items = benchmark.where("item_id is not null").select("item_id", "text").dropDuplicates(["item_id"])
     docs = docs.where("doc_id is not null").select("doc_id", "text")
-    return _search(docs, items)
+    blocks = max(1, -(-items.count() // ITEMS))
+    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+    return functools.reduce(DataFrame.union, [_search(docs, items.where(block == i)) for i in range(blocks)])
 
 
 def _search(docs: DataFrame, items: DataFrame) -> DataFrame:

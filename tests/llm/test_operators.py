@@ -173,6 +173,17 @@ def test_reworded_items_of_all_lengths_are_found_at_every_offset(spark):
     assert (len(want - got), got - want) == (0, set())
 
 
+def test_a_large_benchmark_is_searched_for_in_blocks(spark, monkeypatch):
+    items = [prose(i, 30) for i in range(40)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id bigint, text string")
+    sizes, search = [], decontaminate._search
+    monkeypatch.setattr(decontaminate, "ITEMS", 10)
+    monkeypatch.setattr(decontaminate, "_search", lambda docs, some: sizes.append(some.count()) or search(docs, some))
+    got = decontaminate.find_leaks(frame(spark, items), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(i, i) for i in range(40)}
+    assert sum(sizes) == 40 and max(sizes) <= 20
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_piecewise_ids_equal_direct_encoding(name):
     from tokenizers import Tokenizer
