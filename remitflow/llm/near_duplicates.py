@@ -3,9 +3,10 @@
 A document is the set of its five-word windows; how often one occurs does not
 matter. ProbMinHash gives signatures whose parts agree with a probability equal
 to the Jaccard similarity of two such sets. Documents that agree in a band of
-parts are candidates. Each is compared with one pivot of its band, never with
-all of them, and the windows of both texts decide. Bands that still hold several
-classes get new random pivots until a turn finds no further link.
+parts are candidates, and the windows of both texts decide. Each is compared
+with one pivot of its band first, which joins most copies. Bands that still hold
+several classes get more pivots every turn, until every two members are in one
+class or have been compared.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ WINDOW_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 30
 BAND_PARTS = 5
+#: How many times as many pivots a band gets in the next turn.
+MORE_PIVOTS = 8
 _HASH_BITS = np.uint64(44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -136,31 +139,34 @@ def near_duplicate_classes(
     shared = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = reliable_checkpoint(bands.join(shared, "key"))
     texts = reliable_checkpoint(rows.join(members.select("id").distinct(), "id", "left_semi"))
-    links, classes = None, None
+    links, classes = None, texts.select("id", F.col("id").alias("component")).limit(0)
     for turn in itertools.count():
-        known = members.withColumn("class", F.col("id"))
-        if classes is not None:
-            known = members.join(classes, "id", "left").select(
-                "id", "key", F.coalesce("component", "id").alias("class")
-            )
-        order = F.xxhash64("id", "key", F.lit(turn)) if turn else F.col("id")
-        pivots = (
+        known = members.join(classes, "id", "left").select("id", "key", F.coalesce("component", "id").alias("class"))
+        mixed = (
             known.groupBy("key")
-            .agg(F.min_by(F.struct("id", "class"), order).alias("pivot"), F.min("class").alias("a"), F.max("class").alias("b"))
+            .agg(F.count("*").alias("n"), F.min("id").alias("least"), F.min("class").alias("a"), F.max("class").alias("b"))
             .where("a <> b")
-            .select("key", F.col("pivot.id").alias("to"), F.col("pivot.class").alias("to_class"))
         )
-        pairs = reliable_checkpoint(known.join(pivots, "key").where("class <> to_class").select("id", "to").distinct())
+        # the same documents are pivots in all their bands, so fewer pairs come up twice
+        chosen = F.pmod(F.xxhash64("id", F.lit(turn)), "n") < MORE_PIVOTS**turn if turn else F.col("id") == F.col("least")
+        known = reliable_checkpoint(known.join(mixed, "key").select("id", "key", "class", chosen.alias("pivot")))
+        if known.isEmpty():
+            break
+        pivots = known.where("pivot").select("key", F.col("id").alias("to"), F.col("class").alias("to_class"))
+        pairs = reliable_checkpoint(
+            known.join(pivots, "key").where("class <> to_class and (not pivot or id < to)").select("id", "to").distinct()
+        )
         found = reliable_checkpoint(
             pairs.join(texts, "id")
             .join(texts.select(F.col("id").alias("to"), F.col("text").alias("other")), "to")
             .where(same("text", "other") >= similarity)
             .select(F.col("id").alias("a"), F.col("to").alias("b"))
         )
-        if turn and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        classes = component_of(links)
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            classes = component_of(links)
+        # a pivot has met all other members
+        members = known.where("not pivot").select("id", "key")
     named = first.join(classes, first["first"] == classes["id"], "left").select(
         "copy", F.coalesce("component", "first").alias("class_id")
     )

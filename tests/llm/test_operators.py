@@ -97,6 +97,25 @@ def test_a_line_repeated_often_does_not_hide_a_near_duplicate(spark):
     assert {r["doc_id"]: r["class_id"] for r in got} == {i: i - i % 2 for i in range(40)}
 
 
+def test_near_duplicates_are_found_among_many_texts_that_are_almost_alike(spark):
+    """Texts from one template are 0.76 to 0.796 alike; each of two more is 0.81 alike to one of them only."""
+    template = prose(1, 444).split()
+
+    def changed(slots, marks):
+        words = list(template)
+        for column, (slot, mark) in enumerate(zip(slots, marks)):
+            words[column * 70 + slot * 5 + 4] = mark
+        return " ".join(words)
+
+    # values of different polynomials of degree 2 agree in two places at most
+    codes = [[(i % 13 + i // 13 % 13 * x + i // 169 * x * x) % 13 for x in range(6)] for i in range(400)]
+    marks = [[f"own{i}x{x}" for x in range(6)] for i in range(402)]
+    codes += [codes[200][:3] + [13] * 3, [13] * 3 + codes[300][3:]]
+    texts = [changed(c, m) for c, m in zip(codes, marks)]
+    got = near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in got} == {i: i for i in range(400)} | {400: 200, 401: 300}
+
+
 def test_documents_without_an_id_stay_unless_a_named_one_has_their_text(spark):
     texts = [prose(i, 60) for i in range(4)]
     rows = [(0, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[3])]
