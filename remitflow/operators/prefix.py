@@ -25,6 +25,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitflow.session import reliable_checkpoint
+
 ORDER = "__pfx_order"
 BUCKET = "__pfx_bucket"
 
@@ -184,3 +186,40 @@ def positions(
 ) -> DataFrame:
     """0-based position of each row in ``order`` within its partition."""
     return running(df, partition_by, order, [Running(name, "count", F.lit(1))], width, inclusive=False)
+
+
+def numbered(df: DataFrame, within: list[str], order: list[str], name: str, size: str | None = None) -> DataFrame:
+    """0-based, gap-free position of each row in its ``within`` group, ordered by any columns.
+
+    :func:`positions` needs a single long to order by; this takes several columns
+    of any type, nulls first. The rows are dealt to ranges of the order, sorted
+    there and written once. One summary row per range and group then tells how
+    many rows of the group come before a range, so no task holds more than a
+    range, whatever the size of a group. Rows that are equal in ``order`` are
+    numbered in an open order. ``size`` names a column for the rows of the group.
+    The written table is read again by everything built on the result, so pass
+    only the columns that are needed.
+    """
+    row_id, part, first, rows = "__num_id", "__num_part", "__num_first", "__num_rows"
+    tie = F.monotonically_increasing_id().alias("__num_tie")
+    keys = [*within, *order, "__num_tie"]
+    spread = df.select("*", tie).repartitionByRange(*keys).sortWithinPartitions(*keys).drop("__num_tie")
+    placed = reliable_checkpoint(spread.withColumn(row_id, F.monotonically_increasing_id()))
+    # the upper bits of the row id are the partition that wrote the row
+    placed = placed.withColumn(part, F.shiftrightunsigned(row_id, 33))
+    ranges = placed.groupBy(*within, part).agg(F.min(row_id).alias(first), F.count(F.lit(1)).alias(rows))
+    group = Window.partitionBy(*within)
+    before = F.sum(rows).over(group.orderBy(part).rowsBetween(Window.unboundedPreceding, -1))
+    ranges = ranges.select(
+        *(F.col(c).alias(f"__num_k{i}") for i, c in enumerate(within)),
+        F.col(part).alias("__num_p"),
+        (F.coalesce(before, F.lit(0)) - F.col(first)).alias("__num_shift"),
+        F.sum(rows).over(group).alias("__num_size"),
+    )
+    same = F.col(part) == F.col("__num_p")
+    for i, c in enumerate(within):
+        same = same & F.col(c).eqNullSafe(F.col(f"__num_k{i}"))
+    extra = [F.col("__num_size").alias(size)] if size else []
+    return placed.join(ranges, same).select(
+        *df.columns, (F.col(row_id) + F.col("__num_shift")).alias(name), *extra
+    )
