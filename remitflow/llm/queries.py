@@ -18,6 +18,7 @@ from remitflow.llm import (
     quality_model,
     quality_rules,
     repeated_passages,
+    secrets,
     token_blocks,
     toxicity,
     url_filter,
@@ -124,3 +125,17 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain benchmark items, word for word or reworded."""
     return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the strong kinds, and all places as ``kind:start:end``."""
+    found = secrets.find_secrets(table(spark, folder, "documents"))
+    strong = [kind.name for kind in secrets.STRONG]
+
+    def places(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    kinds = F.transform("spans", lambda x: x["kind"])
+    counts = ((F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in strong)
+    base = places(F.filter("spans", lambda x: x["kind"].isin(*strong)))
+    return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), places(F.col("spans")).alias("spans"))
