@@ -99,6 +99,15 @@ def short_id(c: str | Column, n: int = 8) -> Column:
     ).otherwise(F.lit("-"))
 
 
+def transaction_id(seq: str | Column) -> Column:
+    """Transaction id of the request ``seq``: the same on every rerun.
+
+    Shorter numbers are padded to 12 digits; longer ones stay whole.
+    """
+    number = col(seq).cast("string")
+    return F.concat(F.lit("TXN-"), F.when(F.length(number) > 12, number).otherwise(F.lpad(number, 12, "0")))
+
+
 def clock_text(ms: str | Column) -> Column:
     """Epoch milliseconds as HH:mm:ss in UTC, independent of the session time zone."""
     secs = F.floor(col(ms) / 1000)

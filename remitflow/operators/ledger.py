@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow import config
+from remitflow.functions.columns import transaction_id
 from remitflow.operators import prefix
 from remitflow.operators.settlement import SUCCESS
 
@@ -105,15 +106,6 @@ def balance_floor_breaches(decisions: DataFrame, accounts: DataFrame, width: int
     )
 
 
-def transaction_id() -> F.Column:
-    """Deterministic transaction id of a request: the same on every rerun.
-
-    Shorter numbers are padded to 12 digits; longer ones stay whole.
-    """
-    number = F.col("seq").cast("string")
-    return F.concat(F.lit("TXN-"), F.when(F.length(number) > 12, number).otherwise(F.lpad(number, 12, "0")))
-
-
 def transactions(decisions: DataFrame) -> DataFrame:
     """One transaction row per success; at-least-once keys carry the ``_alo`` suffix."""
     ok = successes(decisions)
@@ -121,7 +113,7 @@ def transactions(decisions: DataFrame) -> DataFrame:
         F.col("idempotency_key")
     )
     return ok.select(
-        transaction_id().alias("transaction_id"),
+        transaction_id("seq").alias("transaction_id"),
         F.col("request_id").alias("payment_request_id"),
         key.alias("idempotency_key"),
         "sender_account",

@@ -79,15 +79,16 @@ def _outcome_aggs():
     ]
 
 
-def window_metrics(runs: DataFrame, width_ms: int = config.WINDOW_MS) -> DataFrame:
-    """Per (mode, window): volumes, outcomes, lateness, latency and throughput.
+def window_metrics(runs: DataFrame, width_ms: int = config.WINDOW_MS, by: tuple[str, ...] = ("mode",)) -> DataFrame:
+    """Per run and window: volumes, outcomes, lateness, latency and throughput.
 
-    ``runs``: decided rows of one or more modes with stream flags. Exact
+    ``runs``: decided rows with stream flags; ``by`` names the columns that tell
+    the runs apart. Exact
     percentiles keep a value-to-count map per group, which is merged after a
     map-side partial aggregation.
     """
     w = with_window(runs, width_ms)
-    return w.groupBy("mode", "window_start_ms", "window_end_ms").agg(
+    return w.groupBy(*by, "window_start_ms", "window_end_ms").agg(
         *_outcome_aggs(),
         round2(avg_or_zero("elapsed_ms")).alias("avg_latency_ms"),
         round2(percentile_or_zero("elapsed_ms", 0.50)).alias("p50_latency_ms"),
@@ -99,9 +100,9 @@ def window_metrics(runs: DataFrame, width_ms: int = config.WINDOW_MS) -> DataFra
     )
 
 
-def run_summary(runs: DataFrame) -> DataFrame:
-    """Per mode: counts, latency statistics, ordering and lateness of one run."""
-    g = runs.groupBy("mode").agg(
+def run_summary(runs: DataFrame, by: tuple[str, ...] = ("mode",)) -> DataFrame:
+    """Per run (``by``): counts, latency statistics, ordering and lateness."""
+    g = runs.groupBy(*by).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct(F.when(has_text("idempotency_key"), F.col("idempotency_key"))).alias("unique_keys"),
         F.count_if(F.col("status") == SUCCESS).alias("success"),

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow import config
-from remitflow.functions.columns import event_time, has_text, normalize_mode
+from remitflow.functions.columns import event_time, has_text, normalize_mode, transaction_id
 from remitflow.operators import asof, decisions, nodes, prefix
 from remitflow.session import reliable_checkpoint
 
@@ -58,6 +58,11 @@ class SettleOptions:
     ``modes``: settle the stream once per listed mode in the same run (each
     request forced to that mode, separate balances and claims per mode); the
     decisions then hold one row per (mode, seq).
+    ``run_ms``: requests of each period of this length (by arrival) are a run of
+    their own, with balances, claims and modes apart from the other runs; the column
+    ``run`` of the decisions counts the periods since the epoch. All runs are
+    settled side by side. It needs ``use_claims=False``, and arrival times that
+    don't decrease with ``seq``.
     """
 
     mode: str | None = None
@@ -66,6 +71,7 @@ class SettleOptions:
     dedup_window_ms: int = config.DEDUP_WINDOW_MS
     max_event_age_ms: int = config.MAX_EVENT_AGE_MS
     modes: tuple[str, ...] | None = None
+    run_ms: int | None = None
 
 
 @dataclass
@@ -73,24 +79,32 @@ class Settlement:
     """Result of a settlement run.
 
     ``decisions``: one row per distinct request with its status and reason
-    and the columns downstream reports need. ``claims``: the deduplication
-    store after the last request. ``width``: bucket width of ``seq`` used by
+    and the columns downstream reports need; for a duplicate of a payment of this
+    run, ``holder_seq`` and ``holder_amount`` are those of the payment that holds the
+    key. ``claims``: the deduplication store after the last request, with the result
+    of each payment as JSON. ``expired``: keys of carried claims that expired. ``width``: bucket width of ``seq`` used by
     the running scans, reusable by reports over the same stream.
     """
 
     decisions: DataFrame
     claims: DataFrame
+    expired: DataFrame | None
     width: int
     rounds: int
 
 
 def _ledger_key(node: str, account: str, opts: SettleOptions):
-    parts = ([F.col("mode")] if opts.modes else []) + ([F.col(node)] if opts.per_node else [])
+    parts = ([F.col("mode")] if opts.modes else []) + ([F.col(node)] if opts.per_node else []) + ([F.col("run")] if opts.run_ms else [])
     if parts:
         return F.when(F.col(account).isNotNull(), F.concat_ws("\u0001", *parts, F.col(account)))
     return F.col(account)
 
 
+def _claim_key(opts: SettleOptions):
+    """The key that a request claims: its idempotency key, apart for each run."""
+    return F.when(F.col("key").isNotNull(), F.concat_ws("\u0001", "run", "key")) if opts.run_ms else F.col("key")
+
+
 def _per_mode_copies(requests: DataFrame, modes: tuple[str, ...]) -> DataFrame:
     """One copy of every request per mode, ordered by ``seq * k + mode index``.
 
@@ -125,6 +139,7 @@ def annotate(requests: DataFrame, proc_nodes: DataFrame, toggles: DataFrame, opt
         "event_time_ms",
         event_time().alias("et"),
         "processing_time_ms",
+        F.floor(F.col("processing_time_ms") / F.lit(opts.run_ms or NEVER)).alias("run"),
         "elapsed_ms",
         "wal_write_ms",
     )
@@ -150,12 +165,12 @@ def annotate(requests: DataFrame, proc_nodes: DataFrame, toggles: DataFrame, opt
 
 
 def _with_accounts(r: DataFrame, accounts: DataFrame, opts: SettleOptions) -> DataFrame:
-    acc = accounts.select("account_id", "opening_balance")
-    s = acc.select(F.col("account_id").alias("sender_account"), F.col("opening_balance").alias("open_s"))
-    rc = acc.select(F.col("account_id").alias("receiver_account"), F.lit(True).alias("known_r"))
+    own = ["mode"] if opts.modes and "mode" in accounts.columns else []
+    s = accounts.select(F.col("account_id").alias("sender_account"), F.col("opening_balance").alias("open_s"), *own)
+    rc = accounts.select(F.col("account_id").alias("receiver_account"), F.lit(True).alias("known_r"), *own)
     return (
-        r.join(s, "sender_account", "left")
-        .join(rc, "receiver_account", "left")
+        r.join(s, ["sender_account", *own], "left")
+        .join(rc, ["receiver_account", *own], "left")
         .withColumn("has_accounts", F.col("open_s").isNotNull() & F.col("known_r").isNotNull())
         .withColumn("acct_s", _ledger_key("node_id", "sender_account", opts))
         .withColumn("acct_r", _ledger_key("node_id", "receiver_account", opts))
@@ -181,8 +196,11 @@ def settle(
     """Decide every distinct request; see the module docstring for the method.
 
     ``requests`` must hold one row per ``seq``. ``claims`` is the carried-over
-    deduplication store (ignored unless ``opts.use_claims``).
+    deduplication store (ignored unless ``opts.use_claims``). With ``opts.modes``,
+    ``accounts`` may have a column ``mode`` and then an opening balance per mode.
     """
+    if opts.run_ms and opts.use_claims:
+        raise ValueError("separate runs start without claims: set use_claims=False")
     W = opts.dedup_window_ms
     if opts.modes:
         requests = _per_mode_copies(requests, opts.modes)
@@ -207,6 +225,7 @@ def settle(
             F.col("node_id").alias("c_node"),
             F.col("event_time_ms").alias("c_et"),
             F.col("processed_ms").alias("c_processed_ms"),
+            F.col("result_data").alias("c_data"),
         )
         asks = asks.unionByName(
             carried.select(
@@ -243,7 +262,7 @@ def settle(
         "acct_r",
         "amount",
         "open_s",
-        F.when(F.col("purger"), F.col("key")).alias("key"),
+        F.when(F.col("purger"), _claim_key(opts)).alias("key"),
         F.when(F.col("purger"), F.col("exp")).alias("exp"),
     )
     accepted, rounds = decisions.accept_payments(open_rows, width, turn_rows)
@@ -252,10 +271,14 @@ def settle(
 
     # final duplicate check against accepted claims of the run
     keyed = d.where(F.col("purger") & F.col("key").isNotNull()).select(
-        "key", "seq", F.when(F.col("accepted"), F.col("exp")).alias("exp_a")
+        _claim_key(opts).alias("key"),
+        "seq",
+        F.when(F.col("accepted"), F.col("exp")).alias("exp_a"),
+        F.when(F.col("accepted"), F.struct("seq", "amount")).alias("payment"),
     )
-    held = prefix.running(keyed, ["key"], "seq", [prefix.Running("max_a", "max", F.col("exp_a"))], width, inclusive=False)
-    d = d.join(held.select("seq", "max_a"), "seq", "left")
+    latest = [prefix.Running("max_a", "max", F.col("exp_a")), prefix.Running("holder", "last", F.col("payment"))]
+    held = prefix.running(keyed, ["key"], "seq", latest, width, inclusive=False, null_safe=False)
+    d = d.join(held.select("seq", "max_a", "holder"), "seq", "left")
     dup = F.col("purger") & F.col("key").isNotNull() & (
         F.col("carried_dup") | F.coalesce(F.col("max_a") > F.col("seq"), F.lit(False))
     )
@@ -273,10 +296,15 @@ def settle(
         .when(F.col("accepted"), F.lit(None).cast("string"))
         .otherwise(F.lit(INSUFFICIENT_FUNDS))
     )
-    d = d.withColumn("status", status).withColumn("reason", reason).drop("max_a", "accepted")
+    d = d.withColumn("status", status).withColumn("reason", reason)
+    # the live claim is the latest: a key is claimed again only after the claim before has gone
+    from_run = (F.col("status") == DUPLICATE_REJECTED) & ~F.col("carried_dup")
+    for c in ("seq", "amount"):
+        d = d.withColumn(f"holder_{c}", F.when(from_run, F.col("holder")[c]))
+    d = d.drop("max_a", "accepted", "holder")
     if opts.modes:
         k = len(opts.modes)
-        for c in ("seq", "exp", "c_exp"):
+        for c in ("seq", "exp", "c_exp", "holder_seq"):
             back = ((F.col(c) - F.pmod(F.col(c), F.lit(k))) / F.lit(k)).cast("long")
             d = d.withColumn(c, F.when(F.col(c) >= F.lit(NEVER), F.col(c)).otherwise(back))
         width = width // k + 1
@@ -290,6 +318,7 @@ def settle(
         "node_id",
         F.col("et").alias("event_time_ms"),
         F.col("processing_time_ms").alias("processed_ms"),
+        F.to_json(F.struct(transaction_id("seq").alias("transactionId"), "amount")).alias("result_data"),
         F.lit("run").alias("origin"),
     )
     if carried is not None:
@@ -299,9 +328,11 @@ def settle(
             F.col("c_node").alias("node_id"),
             F.col("c_et").alias("event_time_ms"),
             F.col("c_processed_ms").alias("processed_ms"),
+            F.col("c_data").alias("result_data"),
             F.lit("carried").alias("origin"),
         )
         store = kept.unionByName(run_claims)
     else:
         store = run_claims
-    return Settlement(decisions=decided, claims=store, width=width, rounds=rounds)
+    expired = None if carried is None else carried.where(F.col("exp") < NEVER).select(F.col("ckey").alias("idempotency_key"))
+    return Settlement(decisions=decided, claims=store, expired=expired, width=width, rounds=rounds)

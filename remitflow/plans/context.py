@@ -30,23 +30,25 @@ def requests(spark: SparkSession, base: str) -> DataFrame:
     return read_requests(spark, base)
 
 
-def settled(spark: SparkSession, base: str, opts: SettleOptions = SettleOptions()) -> Settlement:
-    """The settlement of the stream at ``base`` under ``opts``, computed once for each state of the tables."""
+def remembered(spark: SparkSession, base: str, tables: tuple[str, ...], name, run):
+    """What ``run()`` gave for ``name``, computed once for each state of ``tables`` at ``base``."""
     runs = _RUNS.setdefault(spark, {})
-    version = tuple(table_version(spark, base, name) for name in SETTLED_TABLES)
-    known, run = runs.get((base, opts), (None, None))
+    version = tuple(table_version(spark, base, t) for t in tables)
+    known, result = runs.get((base, name), (None, None))
     if known != version:
-        claims = table(spark, base, "dedup_claims") if opts.use_claims else None
-        run = settle(
-            requests(spark, base),
-            table(spark, base, "accounts"),
-            table(spark, base, "processing_nodes"),
-            table(spark, base, "node_toggles"),
-            claims,
-            opts,
-        )
-        runs[base, opts] = version, run
-    return run
+        result = run()
+        runs[base, name] = version, result
+    return result
+
+
+def settled(spark: SparkSession, base: str, opts: SettleOptions = SettleOptions()) -> Settlement:
+    """The settlement of the stream at ``base`` under ``opts``, computed once for each state of the tables."""
+
+    def run():
+        others = (table(spark, base, name) for name in SETTLED_TABLES[1:])
+        return settle(requests(spark, base), *others, opts)
+
+    return remembered(spark, base, SETTLED_TABLES, opts, run)
 
 
 def forget(spark: SparkSession) -> None:
@@ -58,4 +60,6 @@ STREAM = SettleOptions()
 ALO_ONLY = SettleOptions(mode="ALO", use_claims=False)
 # both benchmark modes settled in one run, one row per (mode, seq)
 BENCH_BOTH = SettleOptions(modes=("ALO", "EOS"), use_claims=False)
+# the same for every day of arrivals, each a run of its own
+BENCH_DAYS = SettleOptions(modes=("ALO", "EOS"), use_claims=False, run_ms=86_400_000)
 PER_NODE = SettleOptions(per_node=True)

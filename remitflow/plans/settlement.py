@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitflow import config
-from remitflow.functions.columns import has_text, round2
+from remitflow.functions.columns import has_text, round2, transaction_id
 from remitflow.operators import ledger, nodes, prefix
 from remitflow.operators import settlement as S
 from remitflow.plans import context
@@ -241,14 +241,72 @@ def gateway_node_list(spark: SparkSession, base: str) -> DataFrame:
     return nodes.gateway_roster(final)
 
 
+def response_code():
+    """Response code of a decision: 503 failed node, 400 bad input, else 200."""
+    bad = F.col("reason").isin(S.INVALID, S.UNKNOWN_NODE, S.STALE, S.UNKNOWN_ACCOUNT)
+    return F.when(F.col("reason") == S.NODE_FAILED, F.lit(503)).when(bad, F.lit(400)).otherwise(F.lit(200)).cast("int")
+
+
 def result_codes(spark: SparkSession, base: str) -> DataFrame:
     """Response code of each request: 503 failed node, 400 bad input, else 200."""
-    code = (
-        F.when(F.col("reason") == S.NODE_FAILED, F.lit(503))
-        .when(F.col("reason").isin(S.INVALID, S.UNKNOWN_NODE, S.STALE, S.UNKNOWN_ACCOUNT), F.lit(400))
-        .otherwise(F.lit(200))
+    return _stream(spark, base).decisions.select("seq", response_code().alias("code"))
+
+
+def duplicate_answers(spark: SparkSession, base: str) -> DataFrame:
+    """For every rejected duplicate, the result of the payment that holds its key.
+
+    A payment of this run answers with its own transaction; a claim carried over from
+    an earlier run answers with the result stored in it, as far as that is readable.
+    """
+    duplicates = _stream(spark, base).decisions.where(F.col("status") == S.DUPLICATE_REJECTED)
+    own = duplicates.where(~F.col("carried_dup")).select(
+        "seq", "idempotency_key", F.col("holder_seq").alias("first_seq"), F.lit(S.SUCCESS).alias("result_status"),
+        transaction_id("holder_seq").alias("transaction_id"), F.col("holder_amount").alias("amount"),
+    )
+    stored = F.when(F.json_object_keys("result_data").isNotNull(), F.col("result_data"))
+    carried = duplicates.where("carried_dup").join(table(spark, base, "dedup_claims").select("idempotency_key", "result_status", "result_data"), "idempotency_key")
+    carried = carried.select(
+        "seq", "idempotency_key", F.lit(None).cast("long").alias("first_seq"), "result_status",
+        F.get_json_object(stored, "$.transactionId").alias("transaction_id"),
+        F.round(F.get_json_object(stored, "$.amount").try_cast("decimal(38,10)"), 2).alias("amount"),
+    )
+    return own.unionByName(carried).withColumn("amount", F.col("amount").try_cast("decimal(18,2)"))
+
+
+def payment_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """What became of each payment over all its retries: charges, money, wait and last status."""
+    paid = F.col("status") == S.SUCCESS
+    first = lambda c, seq: F.min_by(c, seq)
+    rows = _stream(spark, base).decisions.where(F.col("key").isNotNull())
+    return rows.groupBy(F.col("key").alias("idempotency_key")).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(paid).alias("charges"),
+        F.coalesce(F.sum(F.when(paid, F.col("amount"))), F.lit(0)).cast("decimal(18,2)").alias("charged_amount"),
+        F.min(F.when(paid, F.col("seq"))).alias("first_charge_seq"),
+        (first("processing_time_ms", F.when(paid, F.col("seq"))) - first("processing_time_ms", F.col("seq"))).alias("wait_ms"),
+        F.max_by("status", "seq").alias("last_status"),
+        F.max_by("reason", "seq").alias("last_reason"),
+    )
+
+
+def account_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Per account and day with transfers: balance brought forward, money sent and received, closing balance."""
+    ok = ledger.successes(_stream(spark, base).decisions)
+    day = F.to_date(F.timestamp_millis("processing_time_ms")).alias("statement_day")
+    none = F.lit(0).cast("decimal(18,2)")
+    sent = ok.select(F.col("sender_account").alias("account_id"), day, F.col("amount").alias("out"), none.alias("in"), F.lit(1).alias("side"))
+    received = ok.select(F.col("receiver_account").alias("account_id"), day, none.alias("out"), F.col("amount").alias("in"), F.lit(-1).alias("side"))
+    days = sent.unionByName(received).groupBy("account_id", "statement_day").agg(
+        F.sum("out").alias("sent"), F.sum("in").alias("received"),
+        F.count_if(F.col("side") == 1).alias("sent_count"), F.count_if(F.col("side") == -1).alias("received_count"),
     )
-    return _stream(spark, base).decisions.select("seq", code.cast("int").alias("code"))
+    # one row per account and day, so even the busiest account has few
+    so_far = Window.partitionBy("account_id").orderBy("statement_day").rowsBetween(Window.unboundedPreceding, 0)
+    closing = F.col("opening_balance") + F.sum(F.col("received") - F.col("sent")).over(so_far)
+    rows = days.join(table(spark, base, "accounts").select("account_id", "opening_balance"), "account_id").withColumn("closing", closing)
+    money = {c: F.col(c).cast("decimal(18,2)").alias(c) for c in ("sent", "received", "closing")}
+    opening = (F.col("closing") - F.col("received") + F.col("sent")).cast("decimal(18,2)").alias("opening")
+    return rows.select("account_id", "statement_day", opening, money["sent"], money["received"], "sent_count", "received_count", money["closing"])
 
 
 def funds_then_success(spark: SparkSession, base: str) -> DataFrame:

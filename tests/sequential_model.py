@@ -55,13 +55,15 @@ def toggle_times(roster, toggles):
 
 
 def settle(requests, accounts, roster, toggles, claims=None, mode=None, per_node=False,
-           window=W_DEFAULT, max_age=AGE_DEFAULT):
+           window=W_DEFAULT, max_age=AGE_DEFAULT, answers=None):
     """Return ``{seq: (status, reason)}``, final balances and the final claim store.
 
     ``accounts``: {account_id: opening Decimal}; ``roster``: {node_id: status};
     ``toggles``: rows with toggle_id, node_id, toggled_at_ms; ``claims``:
-    {key: event_time_ms} of the carried-over store.
+    {key: event_time_ms} of the carried-over store. ``answers`` is filled with the
+    request that holds the key of each duplicate, None for a carried claim.
     """
+    holders = {}
     flips = toggle_times(roster, toggles)
     balances = {}
     store = dict(claims or {})
@@ -93,6 +95,8 @@ def settle(requests, accounts, roster, toggles, claims=None, mode=None, per_node
                     del store[k]
             if key is not None and key in store:
                 out[r["seq"]] = ("DUPLICATE_REJECTED", "DUPLICATE")
+                if answers is not None:
+                    answers[r["seq"]] = holders.get(key)
                 continue
         if s not in accounts or rc not in accounts:
             out[r["seq"]] = ("ERROR", "UNKNOWN_ACCOUNT")
@@ -108,6 +112,7 @@ def settle(requests, accounts, roster, toggles, claims=None, mode=None, per_node
         out[r["seq"]] = ("SUCCESS", None)
         if m == "EOS" and key is not None:
             store[key] = et
+            holders[key] = r
             heapq.heappush(heap, (et, key))
     return out, balances, store
 
