@@ -99,7 +99,7 @@ def short_id(c: str | Column, n: int = 8) -> Column:
     ).otherwise(F.lit("-"))
 
 
-def transaction_id(seq: str | Column) -> Column:
+def transaction_id(seq: str | Column = "seq") -> Column:
     """Transaction id of the request ``seq``: the same on every rerun.
 
     Shorter numbers are padded to 12 digits; longer ones stay whole.

@@ -52,11 +52,16 @@ def recovered_journal(wal: DataFrame, txns: DataFrame) -> DataFrame:
 
     Resolved rows get the time of the recovery as ``committed_ms``.
     """
-    res = recover(wal, txns).select("sequence_number", "new_status")
-    resolved = F.col("new_status").isNotNull()
+    return with_resolved(wal, recover(wal, txns))
+
+
+def with_resolved(wal: DataFrame, resolved: DataFrame) -> DataFrame:
+    """``wal`` with the new statuses that :func:`recover` found."""
+    res = resolved.select("sequence_number", "new_status")
+    done = F.col("new_status").isNotNull()
     return (
         wal.join(res, "sequence_number", "left")
-        .withColumn("committed_ms", F.when(resolved, F.unix_millis(F.current_timestamp())).otherwise(F.col("committed_ms")))
+        .withColumn("committed_ms", F.when(done, F.unix_millis(F.current_timestamp())).otherwise(F.col("committed_ms")))
         .withColumn("status", F.coalesce(F.col("new_status"), F.col("status")))
         .drop("new_status")
     )

@@ -17,16 +17,16 @@ def successes(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.col("status") == SUCCESS)
 
 
-def postings(decisions: DataFrame) -> DataFrame:
-    """Double entry: each success debits the sender and credits the receiver."""
+def postings(decisions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Double entry: each success debits the sender and credits the receiver; ``keep`` names further columns."""
     ok = successes(decisions)
     debit = ok.select(
         "seq", F.col("sender_account").alias("account_id"), F.lit("DEBIT").alias("side"),
-        (-F.col("amount")).cast(MONEY).alias("delta"),
+        (-F.col("amount")).cast(MONEY).alias("delta"), *keep,
     )
     credit = ok.select(
         "seq", F.col("receiver_account").alias("account_id"), F.lit("CREDIT").alias("side"),
-        F.col("amount").cast(MONEY).alias("delta"),
+        F.col("amount").cast(MONEY).alias("delta"), *keep,
     )
     return debit.unionByName(credit)
 
@@ -129,13 +129,12 @@ def restart_point(wal: DataFrame) -> int:
     return int(wal.agg(F.coalesce(F.max("sequence_number"), F.lit(0))).first()[0])
 
 
-def journal(decisions: DataFrame, accounts: DataFrame, wal: DataFrame, width: int) -> DataFrame:
-    """Committed TRANSFER journal rows for exactly-once successes, numbered after the journal.
+def journal(decisions: DataFrame, accounts: DataFrame, first: int, width: int) -> DataFrame:
+    """Committed TRANSFER journal rows for exactly-once successes, numbered from ``first``.
 
     The gap-free numbering is a running count over ``seq``, done with the
     two-level scan so that it does not collect the stream in one task.
     """
-    start = restart_point(wal)
     eos = successes(decisions).where(F.col("mode") == config.EOS)
     numbered = prefix.positions(eos.select("seq"), [], "seq", width, "pos")
     bal = running_balances(decisions, accounts, width)
@@ -145,7 +144,7 @@ def journal(decisions: DataFrame, accounts: DataFrame, wal: DataFrame, width: in
         eos.join(numbered, "seq")
         .join(bal, "seq")
         .select(
-            (F.lit(start) + F.col("pos") + 1).cast("long").alias("sequence_number"),
+            (F.lit(first) + F.col("pos")).cast("long").alias("sequence_number"),
             F.lit("TRANSFER").alias("operation_type"),
             F.col("request_id").alias("payment_id"),
             "idempotency_key",

@@ -26,6 +26,11 @@ def _one_or_zero(c):
     return F.when(c, F.lit(1)).otherwise(F.lit(0))
 
 
+def is_delayed(position, max_in_flight: int = config.MAX_IN_FLIGHT):
+    """Whether the request at a 0-based position meets the bound of requests in flight."""
+    return F.pmod(position, F.lit(max_in_flight + 1)) == F.lit(max_in_flight)
+
+
 def stream_flags(
     df: DataFrame,
     width: int,
@@ -57,7 +62,7 @@ def stream_flags(
         flagged.withColumn("watermark_ms", F.col("max_et") - F.lit(lateness_ms))
         .withColumn("late", F.col("et") < F.col("watermark_ms"))
         .withColumn("out_of_order", F.coalesce(F.col("et") < F.col("prev_et"), F.lit(False)))
-        .withColumn("delayed", F.pmod(F.col("position"), F.lit(max_in_flight + 1)) == F.lit(max_in_flight))
+        .withColumn("delayed", is_delayed("position", max_in_flight))
     )
 
 

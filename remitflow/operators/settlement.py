@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from remitflow import config
 from remitflow.functions.columns import event_time, has_text, normalize_mode, transaction_id
 from remitflow.operators import asof, decisions, nodes, prefix
-from remitflow.session import reliable_checkpoint
+from remitflow.session import intermediate_tables, reliable_checkpoint
 
 NEVER = 2**62  # expiry position of a claim that never expires
 
@@ -201,6 +201,11 @@ def settle(
     """
     if opts.run_ms and opts.use_claims:
         raise ValueError("separate runs start without claims: set use_claims=False")
+    with intermediate_tables(requests.sparkSession):
+        return _settled(requests, accounts, proc_nodes, toggles, claims, opts, turn_rows)
+
+
+def _settled(requests, accounts, proc_nodes, toggles, claims, opts: SettleOptions, turn_rows: int) -> Settlement:
     W = opts.dedup_window_ms
     if opts.modes:
         requests = _per_mode_copies(requests, opts.modes)
@@ -241,7 +246,7 @@ def settle(
     exp_rows = hits.where(tag == F.lit("r")).select(rest.cast("long").alias("seq"), "exp")
     if carried is not None:
         cexp = hits.where(tag == F.lit("c")).select(rest.alias("ckey"), "exp")
-        carried = reliable_checkpoint(carried.join(cexp, "ckey", "left"))
+        carried = reliable_checkpoint(carried.join(cexp, "ckey", "left"), keep=True)
 
     r = r.join(exp_rows, "seq", "left")
     if carried is not None:
@@ -308,7 +313,7 @@ def settle(
             back = ((F.col(c) - F.pmod(F.col(c), F.lit(k))) / F.lit(k)).cast("long")
             d = d.withColumn(c, F.when(F.col(c) >= F.lit(NEVER), F.col(c)).otherwise(back))
         width = width // k + 1
-    decided = reliable_checkpoint(d)
+    decided = reliable_checkpoint(d, keep=True)
 
     run_claims = decided.where(
         (F.col("status") == SUCCESS) & (F.col("mode") == config.EOS) & F.col("key").isNotNull() & (F.col("exp") >= NEVER)

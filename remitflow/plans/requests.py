@@ -30,13 +30,17 @@ def _seq_width(r: DataFrame) -> int:
     return prefix.width_for_span(lo, hi, rows=n)
 
 
-def validation(r: DataFrame) -> DataFrame:
-    reason = (
+def first_fault():
+    """The first check of a request's own fields that fails, null for a valid one."""
+    return (
         F.when(~has_text("sender_account"), F.lit(REASON_SENDER))
         .when(~has_text("receiver_account"), F.lit(REASON_RECEIVER))
         .when(~F.coalesce(F.col("amount") > 0, F.lit(False)), F.lit(REASON_AMOUNT))
     )
-    return r.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+
+
+def validation(r: DataFrame) -> DataFrame:
+    return r.withColumn("reason", first_fault()).withColumn("valid", F.col("reason").isNull())
 
 
 def validate_requests(spark: SparkSession, base: str) -> DataFrame:

@@ -26,38 +26,6 @@ def settle_payment_stream(spark: SparkSession, base: str) -> DataFrame:
     return _stream(spark, base).decisions.select("seq", "request_id", "mode", "node_id", "status", "reason")
 
 
-SETTLEMENT_OUTPUTS = ("requests", "quarantine", "transactions", "journal", "claims", "balances")
-
-
-def write_settlement(spark: SparkSession, base: str, out: str, run_id: int) -> dict[str, str]:
-    """Settle the stream at ``base`` and write every output of the run under ``out``.
-
-    Writes the request rows with their final status, the quarantine of
-    rejected requests with the reason, one transaction per success, the
-    journal rows of the exactly-once successes (continuing the stored
-    journal), the claim store after the last request and the closing
-    balances, each to ``<out>/<table>/run_id=<run_id>``. A table is replaced
-    as a whole for its run id, so running the same run again leaves the
-    output unchanged. Returns the path of each table.
-    """
-    d = _stream(spark, base).decisions
-    frames = {
-        "requests": d.select("seq", "request_id", "mode", "node_id", "status", "reason"),
-        "quarantine": d.where(F.col("status") == S.REJECTED).select(
-            "seq", "request_id", "sender_account", "receiver_account", "amount", "reason"
-        ),
-        "transactions": payment_transactions(spark, base),
-        "journal": transfer_journal(spark, base),
-        "claims": dedup_store_snapshot(spark, base),
-        "balances": closing_balances(spark, base),
-    }
-    paths = {}
-    for name in SETTLEMENT_OUTPUTS:
-        paths[name] = f"{out.rstrip('/')}/{name}/run_id={run_id}"
-        frames[name].write.mode("overwrite").parquet(paths[name])
-    return paths
-
-
 def alo_settlement(spark: SparkSession, base: str) -> DataFrame:
     """Every request processed at-least-once: no dedup, no freshness check."""
     d = context.settled(spark, base, context.ALO_ONLY).decisions
@@ -99,7 +67,8 @@ def payment_transactions(spark: SparkSession, base: str) -> DataFrame:
 def transfer_journal(spark: SparkSession, base: str) -> DataFrame:
     """Journal rows of the exactly-once transfers, continuing the stored journal."""
     st = _stream(spark, base)
-    j = ledger.journal(st.decisions, table(spark, base, "accounts"), table(spark, base, "wal_journal"), st.width)
+    first = ledger.restart_point(table(spark, base, "wal_journal")) + 1
+    j = ledger.journal(st.decisions, table(spark, base, "accounts"), first, st.width)
     return j.drop("seq")
 
 

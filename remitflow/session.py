@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+_STEPS: ContextVar[list | None] = ContextVar("steps", default=None)
 
 
 def build_session(master: str = "local[*]", app: str = "remitflow", **conf) -> SparkSession:
@@ -56,15 +59,33 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def reliable_checkpoint(df):
+@contextmanager
+def intermediate_tables(spark: SparkSession):
+    """Delete the tables that :func:`reliable_checkpoint` wrote in this block once it ends, but for those to keep."""
+    paths: list[str] = []
+    outer = _STEPS.set(paths)
+    try:
+        yield
+    finally:
+        _STEPS.reset(outer)
+        for name in paths:
+            path = spark._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def reliable_checkpoint(df, keep: bool = False):
     """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
     This cuts the lineage like ``checkpoint()`` (a lost executor re-reads the
     table instead of recomputing earlier rounds) and, unlike it, gives the
     optimizer the real size of the data: a checkpointed plan keeps the size
-    estimate of the plan it came from, which compounds over iterations.
+    estimate of the plan it came from, which compounds over iterations. Inside
+    :func:`intermediate_tables`, the table goes at the end of the block unless ``keep``.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    steps = _STEPS.get()
+    if steps is not None and not keep:
+        steps.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)

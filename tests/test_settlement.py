@@ -9,6 +9,7 @@ import pytest
 import sequential_model as sm
 from conftest import data_dir
 from remitflow.operators import dedup, ledger
+from remitflow.plans import requests
 from remitflow.operators.settlement import SettleOptions, settle
 from remitflow.sources.tables import SCHEMAS, distinct_requests, read_table
 
@@ -205,20 +206,23 @@ def test_gateway_stats_sum_reachable_nodes(spark, folder):
 
 def test_written_run_equals_reports_and_survives_replay(spark, tmp_path):
     from remitflow.plans import settlement as plans
+    from remitflow.plans.storing import store_settlement
 
     base = data_dir("odd")
     out = str(tmp_path / "run")
 
-    def snapshot(paths):
-        return {n: sorted(map(tuple, spark.read.parquet(p).collect()), key=repr) for n, p in paths.items()}
+    def snapshot(tables):
+        return {n: sorted(map(tuple, t.read().collect()), key=repr) for n, t in tables.items()}
 
-    first = snapshot(plans.write_settlement(spark, base, out, 7))
-    again = snapshot(plans.write_settlement(spark, base, out, 7))
+    first = snapshot(store_settlement(spark, base, out, "7"))
+    again = snapshot(store_settlement(spark, base, out, "7"))
     assert first == again
     assert len(first["transactions"]) == plans.payment_transactions(spark, base).count()
     assert len(first["journal"]) == plans.transfer_journal(spark, base).count()
     assert len(first["balances"]) == plans.closing_balances(spark, base).count()
-    decided = {r.seq: r.status for r in plans.settle_payment_stream(spark, base).collect()}
-    assert {r[0] for r in first["quarantine"]} == {s for s, st in decided.items() if st == "REJECTED"}
+    decided = {r.seq: r.reason for r in plans.settle_payment_stream(spark, base).collect()}
+    assert {r[0] for r in first["quarantine"]} == {s for s, why in decided.items() if why in ("INVALID", "STALE", "UNKNOWN_ACCOUNT")}
+    faults = {r.seq: r.reason for r in requests.validate_requests(spark, base).where("not valid").collect()}
+    assert {r[0]: r[5] for r in first["quarantine"] if r[0] in faults} == faults
     assert len(first["requests"]) == len(decided)
 

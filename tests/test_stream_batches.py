@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import data_dir
+from remitflow.plans import benchmark, settlement
+from remitflow.plans.context import requests, table
 from remitflow.sources.tables import SCHEMAS, table_version
 from remitflow.streaming import jobs
 
@@ -54,3 +57,58 @@ def test_rewritten_tables_have_another_version(spark, tmp_path):
     assert table_version(spark, str(tmp_path), "accounts") == before
     spark.range(4).write.mode("overwrite").parquet(path)
     assert table_version(spark, str(tmp_path), "accounts") != before
+
+
+def _split(spark, base, *ends):
+    """The requests of ``base`` in consecutive batches, cut at shares of their number."""
+    rows = requests(spark, base)
+    cuts = [None, *rows.approxQuantile("seq", list(ends), 0.0), None]
+    for low, high in zip(cuts, cuts[1:]):
+        yield rows.where(F.lit(low is None) | (F.col("seq") > F.lit(low))).where(F.lit(high is None) | (F.col("seq") <= F.lit(high)))
+
+
+def test_progress_is_the_same_for_every_split_and_replay(spark, tmp_path):
+    base = data_dir("sf0.001")
+    inputs = [table(spark, base, name) for name in ("accounts", "processing_nodes", "node_toggles")]
+    last = requests(spark, base).groupBy(F.floor(F.col("processing_time_ms") / jobs.HOUR_MS) * jobs.HOUR_MS).agg(F.max("seq").alias("seq"))
+    marks = requests(spark, base).select("seq", F.coalesce("event_time_ms", "processing_time_ms").alias("et"))
+    marks = last.toDF("hour_start_ms", "seq").join(marks.withColumnRenamed("seq", "s"), F.col("s") <= F.col("seq"))
+    marks = marks.groupBy("hour_start_ms", "seq").agg((F.max("et") - 2000).alias("watermark_ms"))
+    counted = ("success", "duplicates", "errors", "out_of_order", "late", "backpressure")
+    want = benchmark.progress_counters(spark, base).join(marks, "seq").select("mode", "hour_start_ms", "index", *counted, "watermark_ms")
+    want = sorted(map(tuple, want.collect()))
+
+    job = jobs.ProgressStream(*inputs, str(tmp_path / "a"))
+    assert job.updates(spark) is None
+    for i, part in enumerate(_split(spark, base, 0.5)):
+        job(part, i)
+    published = job.tables.all(spark, "updates").count()
+    assert sorted(map(tuple, job.updates(spark).collect())) == want
+    job(part, i)
+    assert job.tables.all(spark, "updates").count() == published == len(want) - 2
+
+    job = jobs.ProgressStream(*inputs, str(tmp_path / "b"))
+    job.balance_state.every = job.claim_state.every = 2  # a new base in between
+    for i, part in enumerate(_split(spark, base, 0.1, 0.35, 0.8)):
+        job(part, i)
+    assert sorted(map(tuple, job.updates(spark).collect())) == want
+
+
+def test_a_replay_over_a_new_base_settles_the_same(spark, tmp_path):
+    base = data_dir("sf0.001")
+    names = ("accounts", "processing_nodes", "node_toggles", "dedup_claims", "wal_journal")
+    job = jobs.SettlementStream(*(table(spark, base, name) for name in names), str(tmp_path))
+    job.balance_state.every = job.claim_state.every = 2
+    parts = list(_split(spark, base, 0.4, 0.7))
+    for i in (0, 1, 1, 2):
+        job(parts[i], i)
+    want = {r["seq"]: r["status"] for r in settlement.settle_payment_stream(spark, base).collect()}
+    assert {r["seq"]: r["status"] for r in job.decisions(spark).collect()} == want
+    numbers = [r[0] for r in job.tables.all(spark, "journal").select("sequence_number").collect()]
+    assert sorted(numbers) == sorted(r[0] for r in settlement.transfer_journal(spark, base).select("sequence_number").collect())
+    held = job.claim_state.before(table(spark, base, "dedup_claims").drop("original_request"), 3)
+    assert 0 < spark.read.parquet(job.tables.path("claims", 2)).count() < held.count() / 2
+    accounts = table(spark, base, "accounts")
+    held = job.balance_state.before(accounts.select("account_id", "opening_balance"), 3)
+    closing = settlement.closing_balances(spark, base).select("account_id", "balance")
+    assert sorted(map(tuple, held.select("account_id", "opening_balance").collect())) == sorted(map(tuple, closing.collect()))
