@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitflow.session import reliable_checkpoint
+
 # Upper bound of the bucket summary that is collected and broadcast.
 MAX_SUMMARY_BUCKETS = 8_000_000
 
@@ -104,14 +106,15 @@ def first_exceeding_after(
     schema = f"qid {qid_type}, hit long"
 
     # 1. inside the query's own bucket
-    own = (
+    own = reliable_checkpoint(
         s.groupBy("b")
         .cogroup(q.where(F.col("q_pos").isNotNull()).groupBy("b"))
         .applyInPandas(lambda a, b: _own_bucket(a, b), schema)
+        .where(F.col("hit").isNotNull())
     )
 
     # 2. first later bucket whose maximum exceeds the threshold
-    summary = s.groupBy("b").agg(F.max("s_val").alias("m")).orderBy("b").collect()
+    summary = sorted(s.groupBy("b").agg(F.max("s_val").alias("m")).collect())
     if len(summary) > MAX_SUMMARY_BUCKETS:
         raise ValueError("bucket summary too large; raise the bucket width")
     bids = np.array([r["b"] for r in summary], dtype=np.int64)
@@ -119,7 +122,7 @@ def first_exceeding_after(
     bc = spark.sparkContext.broadcast((bids, maxes))
 
     missed = (
-        q.join(own.where(F.col("hit").isNotNull()).select("qid"), "qid", "left_anti")
+        q.join(own.select("qid"), "qid", "left_anti")
         .select("qid", "q_pos", "q_thr", "b")
     )
 
@@ -138,8 +141,8 @@ def first_exceeding_after(
             tb[~found] = pd.NA
             yield pd.DataFrame({"qid": pdf["qid"], "q_thr": pdf["q_thr"], "tb": tb})
 
-    aimed = missed.mapInPandas(target_bucket, f"qid {qid_type}, q_thr long, tb long").where(
-        F.col("tb").isNotNull()
+    aimed = reliable_checkpoint(
+        missed.mapInPandas(target_bucket, f"qid {qid_type}, q_thr long, tb long").where(F.col("tb").isNotNull())
     )
 
     # 3. inside the target bucket, salted so that no group exceeds `width` queries
@@ -159,5 +162,5 @@ def first_exceeding_after(
         .applyInPandas(lambda a, b: _in_target(a, b), schema)
     )
 
-    found = own.where(F.col("hit").isNotNull()).unionByName(inside)
+    found = own.unionByName(inside)
     return queries.select("qid").join(found, "qid", "left")

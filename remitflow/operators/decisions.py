@@ -19,6 +19,10 @@ The rows of one account or key are cut into turns of ``TURN_ROWS`` rows by
 rank. A turn starts from the running bounds, so that turns run side by side
 and a busy account or a hot key never fills one task.
 
+The rounds end early: what is left of any stream is soon a few chains of requests
+that wait for each other. Once no more than ``LAST_ROWS`` are open, one task decides
+them in order of arrival, whatever the size of the stream.
+
 Amounts are whole cents in a long.
 """
 
@@ -32,6 +36,8 @@ from remitflow.session import reliable_checkpoint
 
 # Open requests of one account or key that one task goes through in a round.
 TURN_ROWS = 500_000
+# Open requests that are few enough for one task to decide the rest.
+LAST_ROWS = 10_000
 
 OPEN, ACCEPTED, COUNTED, REFUSED = "U", "A", "P", "N"
 
@@ -97,6 +103,26 @@ def _claim_in_order(batches):
         yield pdf.assign(st=states, free=frees, held=helds)[WORK_COLUMNS]
 
 
+def _decide_the_rest(batches):
+    """Decide open requests sorted by arrival, from exact balances and claims before the first of them."""
+    change, taken = {}, {}
+    for pdf in batches:
+        states = []
+        for seq, sender, receiver, cents, moved, base, key, exp, held in zip(
+            *(pdf[c].tolist() for c in ("seq", "acct_s", "acct_r", "cents", "moved", "base", "key", "exp", "held"))
+        ):
+            free = max(held, taken.get(key, 0)) <= seq
+            if free and base + change.get(sender, 0) >= cents:
+                states.append(ACCEPTED)
+                change[sender] = change.get(sender, 0) - moved
+                change[receiver] = change.get(receiver, 0) + moved
+                if key is not None:
+                    taken[key] = exp
+            else:
+                states.append(REFUSED)
+        yield pdf.assign(st=states)[WORK_COLUMNS]
+
+
 def _in_turns(rows: DataFrame, by: str, step) -> DataFrame:
     """Run ``step`` over the rows of each (``by``, turn) in arrival order."""
     return rows.repartition(by, "turn").sortWithinPartitions(by, "turn", "seq").mapInPandas(step, WORK)
@@ -106,8 +132,8 @@ def _turn(rank: str, turn_rows: int):
     return F.floor(F.col(rank) / F.lit(turn_rows)).cast("long").alias("turn")
 
 
-def _funds_step(work: DataFrame, width: int, turn_rows: int) -> DataFrame:
-    """Open and accepted requests after the accounts were gone through once."""
+def _with_balances(work: DataFrame, width: int, turn_rows: int) -> DataFrame:
+    """The open requests with the settled balance of the sender before each, and what open requests may change."""
     is_open = F.col("st") == F.lit(OPEN)
     row = F.struct(*WORK_COLUMNS)
     sent = work.select(
@@ -140,14 +166,18 @@ def _funds_step(work: DataFrame, width: int, turn_rows: int) -> DataFrame:
         inclusive=False,
         null_safe=False,
     ).where(F.col("row").isNotNull())
-    asked = bounds.select("row.*", "settled", "owed", "due", _turn("rank", turn_rows)).withColumn(
+    return bounds.select("row.*", "settled", "owed", "due", _turn("rank", turn_rows)).withColumn(
         "base", F.col("base") + F.col("settled")
     )
-    return _in_turns(asked, "acct_s", _pay_in_order).where(F.col("st") != F.lit(REFUSED))
 
 
-def _claims_step(work: DataFrame, width: int, turn_rows: int) -> DataFrame:
-    """Open and accepted requests with a key after the keys were gone through once."""
+def _funds_step(work: DataFrame, width: int, turn_rows: int) -> DataFrame:
+    """Open and accepted requests after the accounts were gone through once."""
+    return _in_turns(_with_balances(work, width, turn_rows), "acct_s", _pay_in_order).where(F.col("st") != F.lit(REFUSED))
+
+
+def _with_claims(work: DataFrame, width: int, turn_rows: int) -> DataFrame:
+    """The open requests that have a key, with the latest claims before each."""
     is_open = F.col("st") == F.lit(OPEN)
     claims = prefix.running(
         work.where(F.col("key").isNotNull()),
@@ -162,13 +192,26 @@ def _claims_step(work: DataFrame, width: int, turn_rows: int) -> DataFrame:
         inclusive=False,
         null_safe=False,
     ).where(is_open)
-    asked = claims.select(
+    return claims.select(
         *[c for c in WORK_COLUMNS if c != "held"],
         F.greatest("held", F.coalesce("sure", F.lit(0))).alias("held"),
         F.coalesce("maybe", F.lit(0)).alias("maybe"),
         _turn("rank", turn_rows),
     )
-    return _in_turns(asked, "key", _claim_in_order).where(F.col("st") != F.lit(REFUSED))
+
+
+def _claims_step(work: DataFrame, width: int, turn_rows: int) -> DataFrame:
+    """Open and accepted requests with a key after the keys were gone through once."""
+    return _in_turns(_with_claims(work, width, turn_rows), "key", _claim_in_order).where(F.col("st") != F.lit(REFUSED))
+
+
+def _last_step(work: DataFrame, width: int, turn_rows: int) -> DataFrame:
+    """Decide all open requests of ``work`` in one task; there are ``LAST_ROWS`` at most."""
+    known = _with_balances(work, width, turn_rows).select(*WORK_COLUMNS)
+    accepted = work.where((F.col("st") == F.lit(ACCEPTED)) & F.col("key").isNotNull())
+    keyed = _with_claims(known.where(F.col("key").isNotNull()).unionByName(accepted), width, turn_rows).select(*WORK_COLUMNS)
+    rest = known.where(F.col("key").isNull()).unionByName(keyed)
+    return rest.repartition(1).sortWithinPartitions("seq").mapInPandas(_decide_the_rest, WORK)
 
 
 def _union(tables: list[DataFrame]) -> DataFrame:
@@ -182,11 +225,13 @@ def _accepted(tables: list[DataFrame]) -> DataFrame:
     return _union([t.where(F.col("st") == F.lit(ACCEPTED)).select("seq") for t in tables])
 
 
-def _has_open(work: DataFrame) -> bool:
-    return bool(work.where(F.col("st") == F.lit(OPEN)).take(1))
+def _open_rows(work: DataFrame) -> int:
+    return work.where(F.col("st") == F.lit(OPEN)).count()
 
 
-def accept_payments(requests: DataFrame, width: int, turn_rows: int = TURN_ROWS) -> tuple[DataFrame, int]:
+def accept_payments(
+    requests: DataFrame, width: int, turn_rows: int = TURN_ROWS, last_rows: int = LAST_ROWS
+) -> tuple[DataFrame, int]:
     """``seq`` of every accepted request, and the number of rounds it took.
 
     ``requests``: seq (unique), acct_s, acct_r, amount, open_s (opening balance
@@ -214,7 +259,10 @@ def accept_payments(requests: DataFrame, width: int, turn_rows: int = TURN_ROWS)
         )
     )
     done, rounds = [work], 0
-    while _has_open(work):
+    while left := _open_rows(work):
+        if rounds and left <= last_rows:
+            done.append(reliable_checkpoint(_last_step(work, width, turn_rows)))
+            break
         paid = reliable_checkpoint(_funds_step(work, width, turn_rows))
         accepted = F.col("st") == F.lit(ACCEPTED)
         # claims accepted by the previous round's claims step are new to this scan too
@@ -249,7 +297,7 @@ def accept_claims(requests: DataFrame, width: int, turn_rows: int = TURN_ROWS) -
         )
     )
     done = [work]
-    while _has_open(work):
+    while _open_rows(work):
         work = reliable_checkpoint(_claims_step(work, width, turn_rows))
         done.append(work)
     return _accepted(done)

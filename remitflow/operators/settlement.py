@@ -192,6 +192,7 @@ def settle(
     claims: DataFrame | None,
     opts: SettleOptions = SettleOptions(),
     turn_rows: int = decisions.TURN_ROWS,
+    last_rows: int = decisions.LAST_ROWS,
 ) -> Settlement:
     """Decide every distinct request; see the module docstring for the method.
 
@@ -202,10 +203,10 @@ def settle(
     if opts.run_ms and opts.use_claims:
         raise ValueError("separate runs start without claims: set use_claims=False")
     with intermediate_tables(requests.sparkSession):
-        return _settled(requests, accounts, proc_nodes, toggles, claims, opts, turn_rows)
+        return _settled(requests, accounts, proc_nodes, toggles, claims, opts, turn_rows, last_rows)
 
 
-def _settled(requests, accounts, proc_nodes, toggles, claims, opts: SettleOptions, turn_rows: int) -> Settlement:
+def _settled(requests, accounts, proc_nodes, toggles, claims, opts: SettleOptions, turn_rows: int, last_rows: int) -> Settlement:
     W = opts.dedup_window_ms
     if opts.modes:
         requests = _per_mode_copies(requests, opts.modes)
@@ -270,7 +271,7 @@ def _settled(requests, accounts, proc_nodes, toggles, claims, opts: SettleOption
         F.when(F.col("purger"), _claim_key(opts)).alias("key"),
         F.when(F.col("purger"), F.col("exp")).alias("exp"),
     )
-    accepted, rounds = decisions.accept_payments(open_rows, width, turn_rows)
+    accepted, rounds = decisions.accept_payments(open_rows, width, turn_rows, last_rows)
     accepted = accepted.withColumn("accepted", F.lit(True))
     d = r.join(accepted, "seq", "left").withColumn("accepted", F.coalesce(F.col("accepted"), F.lit(False)))
 

@@ -16,8 +16,7 @@ from remitflow.sources.tables import SCHEMAS, distinct_requests, read_table
 REQ_COLS = [f.name for f in SCHEMAS["payment_requests"].fields]
 
 
-def _spark_run(spark, base, opts, turn_rows=None):
-    kw = {} if turn_rows is None else {"turn_rows": turn_rows}
+def _spark_run(spark, base, opts, **kw):
     return settle(
         distinct_requests(read_table(spark, base, "payment_requests")),
         read_table(spark, base, "accounts"),
@@ -52,18 +51,18 @@ def test_settlement_matches_sequential_model(spark, folder, opts):
 
 
 def test_short_turns_match_the_model(spark):
-    """Accounts and keys cut into turns of a few rows give the same decisions."""
+    """Accounts and keys cut into turns of a few rows, in rounds to the end, give the same decisions."""
     base = data_dir("sf0.001")
     reqs, accounts, roster, toggles, claims = sm.load_inputs(None, base)
     want, _, _ = sm.settle(reqs, accounts, roster, toggles, claims)
-    st = _spark_run(spark, base, SettleOptions(), turn_rows=100)
+    st = _spark_run(spark, base, SettleOptions(), turn_rows=100, last_rows=0)
     got = {r.seq: (r.status, r.reason) for r in st.decisions.select("seq", "status", "reason").collect()}
     assert got == want
 
 
 def test_rounds_stay_few(spark):
     """Chains of accounts that wait for each other's credits take few rounds."""
-    assert _spark_run(spark, data_dir("sf0.01"), SettleOptions()).rounds <= 12
+    assert _spark_run(spark, data_dir("sf0.01"), SettleOptions(), last_rows=0).rounds <= 12
 
 
 T0 = 1_735_689_600_000
