@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitflow import config
+from remitflow.functions.columns import has_text
 
 PENDING = "PENDING"
 COMMITTED = "COMMITTED"
@@ -75,6 +76,31 @@ def recovery_totals(resolved: DataFrame) -> DataFrame:
     )
 
 
+def recovered_claims(claims: DataFrame, journal: DataFrame) -> DataFrame:
+    """The deduplication store after a failure, from a recovered ``journal``.
+
+    A claim that never completed is completed if the journal has its payment, and
+    released otherwise. A payment of the journal without a claim gets one again.
+    """
+    paid = journal.where((F.col("status") == COMMITTED) & has_text("idempotency_key"))
+    latest = F.max_by(F.struct(F.col("node_id").alias("paid_node"), F.col("logged_ms").alias("paid_ms")), "sequence_number").alias("paid")
+    paid = paid.groupBy("idempotency_key").agg(latest)
+    open_claim = F.col("result_status") == "PROCESSING"
+    action = (
+        F.when(F.col("result_status").isNull(), F.lit("RESTORED"))
+        .when(~open_claim, F.lit("KEPT"))
+        .when(F.col("paid").isNotNull(), F.lit("COMPLETED"))
+    )
+    rows = claims.join(paid, "idempotency_key", "full").withColumn("action", action).where("action is not null")
+    return rows.select(
+        "idempotency_key",
+        F.when(F.col("action") == "KEPT", F.col("result_status")).otherwise(F.lit("SUCCESS")).alias("result_status"),
+        F.when(F.col("action") == "RESTORED", F.col("paid.paid_node")).otherwise(F.col("node_id")).alias("node_id"),
+        F.when(F.col("action") == "RESTORED", F.col("paid.paid_ms")).otherwise(F.col("event_time_ms")).alias("event_time_ms"),
+        "action",
+    )
+
+
 def number_faults(entries: DataFrame, range_size: int = 1 << 20) -> DataFrame:
     """Gaps and repeats in the numbers of journal ``entries`` (entry_id, sequence_number).
 

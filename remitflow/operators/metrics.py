@@ -15,6 +15,7 @@ from remitflow.functions.columns import (
     window_start,
 )
 from remitflow.operators import prefix
+from remitflow.operators.percentiles import exact_percentiles
 from remitflow.operators.settlement import DUPLICATE_REJECTED, ERROR, REJECTED, SUCCESS
 
 
@@ -114,9 +115,6 @@ def run_summary(runs: DataFrame, by: tuple[str, ...] = ("mode",)) -> DataFrame:
         F.count_if(F.col("status") == DUPLICATE_REJECTED).alias("blocked"),
         F.count_if(F.col("status").isin(ERROR, REJECTED)).alias("errors"),
         round2(avg_or_zero("elapsed_ms")).alias("avg_latency_ms"),
-        round2(percentile_or_zero("elapsed_ms", 0.50)).alias("p50_latency_ms"),
-        round2(percentile_or_zero("elapsed_ms", 0.95)).alias("p95_latency_ms"),
-        round2(percentile_or_zero("elapsed_ms", 0.99)).alias("p99_latency_ms"),
         F.count_if(F.col("out_of_order")).alias("out_of_order"),
         F.count_if(F.col("late")).alias("late"),
         F.count_if((F.col("status") == SUCCESS) & (F.col("mode") == config.EOS)).alias("wal_rows"),
@@ -145,6 +143,18 @@ def run_summary(runs: DataFrame, by: tuple[str, ...] = ("mode",)) -> DataFrame:
     )
 
 
+def latency_percentiles(runs: DataFrame, by: tuple[str, ...] = ("mode",)) -> DataFrame:
+    """Exact latency percentiles per run, unrounded. ``runs`` needs only ``by`` and the latencies."""
+    shares = {"p50_latency_ms": 0.50, "p95_latency_ms": 0.95, "p99_latency_ms": 0.99}
+    return exact_percentiles(runs, list(by), "elapsed_ms", shares)
+
+
+def with_percentiles(summary: DataFrame, percentiles: DataFrame, by: tuple[str, ...] = ("mode",)) -> DataFrame:
+    """The run summary with rounded percentiles, 0 for a run without latencies."""
+    names = [c for c in percentiles.columns if c not in by]
+    return summary.join(percentiles, list(by), "left").withColumns({c: round2(F.coalesce(c, F.lit(0.0))) for c in names})
+
+
 def progress(runs: DataFrame, width: int) -> DataFrame:
     """After each row of each mode: cumulative outcome and flag counts."""
     i = _one_if

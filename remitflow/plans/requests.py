@@ -18,7 +18,9 @@ from remitflow.functions.columns import (
     window_start,
 )
 from remitflow.operators import dedup, metrics, nodes, prefix
+from remitflow.operators.percentiles import exact_percentiles
 from remitflow.plans.context import requests, table
+from remitflow.session import reliable_checkpoint
 
 REASON_SENDER = "MISSING_SENDER"
 REASON_RECEIVER = "MISSING_RECEIVER"
@@ -166,12 +168,12 @@ def late_rate_by_node(spark: SparkSession, base: str) -> DataFrame:
 
 def latency_percentiles(spark: SparkSession, base: str) -> DataFrame:
     """Exact latency percentiles per requested node (linear interpolation)."""
-    return requests(spark, base).groupBy("node_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        round2(F.avg("elapsed_ms")).alias("avg_ms"),
-        round2(F.percentile("elapsed_ms", F.lit(0.50))).alias("p50_ms"),
-        round2(F.percentile("elapsed_ms", F.lit(0.95))).alias("p95_ms"),
-        round2(F.percentile("elapsed_ms", F.lit(0.99))).alias("p99_ms"),
+    r = reliable_checkpoint(requests(spark, base).select("node_id", "elapsed_ms"))
+    totals = r.groupBy("node_id").agg(F.count(F.lit(1)).alias("n"), round2(F.avg("elapsed_ms")).alias("avg_ms"))
+    found = exact_percentiles(r, ["node_id"], "elapsed_ms", {"p50_ms": 0.50, "p95_ms": 0.95, "p99_ms": 0.99})
+    found = found.withColumnRenamed("node_id", "node")
+    return totals.join(found, F.col("node_id").eqNullSafe(F.col("node")), "left").select(
+        "node_id", "n", "avg_ms", *(round2(c).alias(c) for c in ("p50_ms", "p95_ms", "p99_ms"))
     )
 
 

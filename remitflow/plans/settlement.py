@@ -13,6 +13,7 @@ from remitflow import config
 from remitflow.functions.columns import has_text, round2, transaction_id
 from remitflow.operators import ledger, nodes, prefix
 from remitflow.operators import settlement as S
+from remitflow.operators.decisions import accept_payments
 from remitflow.plans import context
 from remitflow.plans.context import table
 
@@ -242,6 +243,29 @@ def duplicate_answers(spark: SparkSession, base: str) -> DataFrame:
     return own.unionByName(carried).withColumn("amount", F.col("amount").try_cast("decimal(18,2)"))
 
 
+def refund_double_charges(spark: SparkSession, base: str) -> DataFrame:
+    """Every charge of a payment beyond its first, refunded as far as the receiver can pay it back.
+
+    Refunds are payments from receiver to sender. They are decided in order after the
+    last request, from the closing balances, by the same rounds as the requests.
+    """
+    st = _stream(spark, base)
+    paid = ledger.successes(st.decisions).where(F.col("key").isNotNull())
+    first = paid.groupBy("key").agg(F.min("seq").alias("first_seq"))
+    surplus = paid.join(first, "key").where(F.col("seq") > F.col("first_seq"))
+    closing = closing_balances(spark, base).select(F.col("account_id").alias("acct_s"), F.col("balance").alias("open_s"))
+    none = F.lit(None)
+    refunds = surplus.select(
+        "seq", F.col("receiver_account").alias("acct_s"), F.col("sender_account").alias("acct_r"), "amount",
+        none.cast("string").alias("key"), none.cast("long").alias("exp"),
+    ).join(closing, "acct_s")
+    done, _ = accept_payments(refunds, st.width)
+    status = F.when(F.col("refunded"), F.lit("REFUNDED")).otherwise(F.lit(S.INSUFFICIENT_FUNDS))
+    return surplus.join(done.withColumn("refunded", F.lit(True)), "seq", "left").select(
+        "seq", F.col("key").alias("idempotency_key"), "first_seq", F.col("amount").cast("decimal(18,2)").alias("amount"), status.alias("status")
+    )
+
+
 def payment_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """What became of each payment over all its retries: charges, money, wait and last status."""
     paid = F.col("status") == S.SUCCESS

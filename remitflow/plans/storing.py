@@ -93,7 +93,7 @@ def store_daily_runs(spark: SparkSession, base: str, root: str) -> dict[str, Sto
     rows = reliable_checkpoint(benchmark.daily_runs(spark, base))
     by = ("run_day", "mode")
     tables = {name: stored(spark, root, name) for name in ("daily_runs", "daily_windows", "checkpoints")}
-    tables["daily_runs"].merge(metrics.run_summary(rows, by).select(*benchmark.HISTORY_COLUMNS), list(by))
+    tables["daily_runs"].merge(benchmark.daily_summary(rows), list(by))
     tables["daily_windows"].merge(metrics.window_metrics(rows, by=by), [*by, "window_start_ms"])
     tables["checkpoints"].merge(benchmark.processor_checkpoint(spark, base), ["mode"])
     return tables
