@@ -1,15 +1,17 @@
 """The main text of web pages, found by scoring the tree of elements.
 
 Every block of text passes points for its length and commas to the elements
-around it. Elements full of links lose points. The best element is kept with the
-siblings that belong to the same article; parts that are boilerplate by their
-tag or class are left out wherever they stand.
+around it. Elements full of links lose points, and so does text in elements that are
+boilerplate by their tag or class. The best element is kept with the siblings that
+belong to the same article, but for the boilerplate inside it. An element around the
+article stays whatever its class says, so a wrapper named after its sidebar loses nothing.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
@@ -34,30 +36,34 @@ _TAG = re.compile(
     re.DOTALL,
 )
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+#: What text in boilerplate is worth when the best element is looked for.
+DOUBTFUL_SHARE = 0.1
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "points", "chars", "linked")
-
-    def __init__(self, tag: str, parent: "Element | None", dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    """An element of the page; ``doubtful``: it or an element around it, inside of any article, is boilerplate."""
+
+    __slots__ = ("tag", "parent", "hidden", "boilerplate", "doubtful", "in_article", "kept", "points", "chars", "linked")
+
+    def __init__(self, tag: str, parent: "Element | None", attributes: str = ""):
+        self.tag, self.parent = tag, parent
+        article = tag in ("article", "main")
+        self.in_article = article or (parent is not None and parent.in_article)
+        self.hidden = parent is not None and (parent.hidden or (tag not in ("html", "body") and bool(_HIDDEN.search(attributes))))
+        self.boilerplate = _boilerplate(tag, attributes, self.in_article)
+        self.doubtful = self.boilerplate or (parent is not None and parent.doubtful and not article)
+        self.kept = False
         self.points, self.chars, self.linked = 0.0, 0, 0
 
-    def inside(self, other: "Element") -> bool:
-        at: Element | None = self
-        while at is not None and at is not other:
-            at = at.parent
-        return at is other
-
 
-def _boilerplate(tag: str, attributes: str, parent: Element) -> bool:
-    if tag in BOILERPLATE_TAGS or (tag == "header" and not _within(parent, ("article", "main"))):
+def _boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
+    if tag in BOILERPLATE_TAGS or (tag == "header" and not in_article):
         return True
     if not attributes or tag in ("html", "body"):
         return False
     names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not BOILERPLATE_WORDS.isdisjoint(names) or bool(_HIDDEN.search(attributes))
+    return not BOILERPLATE_WORDS.isdisjoint(names)
 
 
 def _within(element: Element | None, tags: tuple[str, ...]) -> Element | None:
@@ -70,9 +76,10 @@ def _within(element: Element | None, tags: tuple[str, ...]) -> Element | None:
     return found
 
 
-def text_blocks(page: str) -> tuple[list[tuple[Element, str]], Element]:
-    """The blocks of text of a page in order, each with its element, and the root of the tree."""
-    root = at = Element("", None, False)
+def text_blocks(page: str) -> tuple[list[tuple[Element, str]], list[Element]]:
+    """The blocks of text of a page in order, each with its element, and all elements in order, the root first."""
+    root = at = Element("", None)
+    elements, unclosed = [root], Counter()
     blocks: list[tuple[Element, str]] = []
     run: list[str] = []
     owner, linked, links, here = root, 0, 0, 0
@@ -87,9 +94,17 @@ def text_blocks(page: str) -> tuple[list[tuple[Element, str]], Element]:
             owner.linked += min(linked, len(text))
         linked = 0
 
+    def close(element: Element) -> None:
+        nonlocal at, links
+        end = element.parent
+        while at is not end:
+            links -= at.tag == "a"
+            unclosed[at.tag] -= 1
+            at = at.parent
+
     while True:
         found = _TAG.search(page, here)
-        if not at.dropped and (piece := page[here : found.start() if found else len(page)]):
+        if not at.hidden and (piece := page[here : found.start() if found else len(page)]):
             if not run:
                 owner = at
             run.append(piece)
@@ -106,14 +121,14 @@ def text_blocks(page: str) -> tuple[list[tuple[Element, str]], Element]:
         elif tag in ("br", "td", "th"):
             run.append(" ")
         if closing:
+            if not unclosed[tag]:
+                continue
             up = at
             while up is not root and up.tag != tag:
                 # a closing tag reaches no further than the block around it
                 up = root if up.tag in BLOCKS and tag not in BLOCKS else up.parent
             if up is not root:
-                while at is not up.parent:
-                    links -= at.tag == "a"
-                    at = at.parent
+                close(up)
             continue
         if tag in RAW:
             end = re.compile(f"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(page, here)
@@ -122,27 +137,28 @@ def text_blocks(page: str) -> tuple[list[tuple[Element, str]], Element]:
         if tag in VOID:
             continue
         ended = ENDS.get(tag, ()) if tag not in BLOCKS or tag in ENDS else ("p",)
-        up = at
+        up = at if ended else root
         while up is not root and up.tag not in ended and (up.tag not in BLOCKS and up.tag not in ("td", "th")):
             up = up.parent
         if up.tag in ended:
-            while at is not up.parent:
-                links -= at.tag == "a"
-                at = at.parent
-        at = Element(tag, at, at.dropped or _boilerplate(tag, found[3] or found[6] or "", at))
+            close(up)
+        at = Element(tag, at, found[3] or found[6] or "")
+        elements.append(at)
+        unclosed[tag] += 1
         links += tag == "a"
     flush()
-    return blocks, root
+    return blocks, elements
 
 
 def main_text(page: str | None) -> str:
     """The blocks of the main text, joined by empty lines; an empty text for a page that is null or has none."""
-    blocks, root = text_blocks(page or "")
+    blocks, elements = text_blocks(page or "")
     scored: dict[int, Element] = {}
     for element, text in blocks:
+        sure = DOUBTFUL_SHARE if element.doubtful else 1
         while element.tag not in BLOCKS and element.parent is not None:
             element = element.parent
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (len(text) >= 25)
+        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (len(text) >= 25) * sure
         around = element.parent or element
         for share in (1.0, 0.5, 0.25):
             around.points += share * points
@@ -152,15 +168,10 @@ def main_text(page: str | None) -> str:
             around = around.parent
     if not blocks:
         return ""
-    chars: dict[int, list[int]] = {}
-    for element in {id(e): e for e, _ in blocks}.values():
-        around: Element | None = element
-        while around is not None:
-            total = chars.setdefault(id(around), [0, 0])
-            total[0] += element.chars
-            total[1] += element.linked
-            around = around.parent
-    worth = lambda e: e.points * (1 - chars[id(e)][1] / max(chars[id(e)][0], 1))
+    for element in reversed(elements[1:]):  # what an element holds counts for those around it
+        element.parent.chars += element.chars
+        element.parent.linked += element.linked
+    worth = lambda e: e.points * (1 - e.linked / max(e.chars, 1))
     best = max(scored.values(), key=worth)
     whole = _within(best, ("article",)) or _within(best, ("main",))
     if whole is None and best.parent is not None:
@@ -169,7 +180,9 @@ def main_text(page: str | None) -> str:
         if any(worth(e) >= 0.2 * worth(best) for e in others):
             best = best.parent
     best = whole or best
-    return "\n\n".join(text for element, text in blocks if element.inside(best))
+    for element in elements:
+        element.kept = element is best or (element.parent is not None and element.parent.kept and not element.boilerplate)
+    return "\n\n".join(text for element, text in blocks if element.kept)
 
 
 def extracted_text(page: str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -126,6 +127,23 @@ def test_documents_without_an_id_stay_unless_a_named_one_has_their_text(spark):
     assert got == sorted([(False, texts[0]), (False, texts[1]), (True, texts[2]), (True, texts[3])])
 
 
+def test_pipeline_stages_keep_different_texts_and_any_columns(spark, tmp_path):
+    """Rows share an id or have none, and columns have names that stages might use themselves."""
+    texts = [prose(i, 90) for i in range(4)]
+    leaked = f"{prose(20, 40)} {texts[3]} {prose(21, 40)}"
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, leaked), (1, texts[0]), (None, None)]
+    docs = spark.createDataFrame([(i, t, 3, "own", None, i) for i, t in rows], "doc_id bigint, text string, n_chars int, _copy string, _cuts int, `a.b` bigint")
+    spark.createDataFrame([(1, texts[3])], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["text"] or "" for r in kept.collect()) == sorted([*texts[:3], leaked, ""])
+    cut = corpus_pipeline.drop_repeated_passages(spark, docs, "")
+    assert cut.columns == docs.columns and cut.count() == 6
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns
+    assert sorted(r["text"] or "" for r in clean.collect()) == sorted([*texts[:3], texts[0], ""])
+
+
 def test_repeated_passages_are_found_and_cut_once(spark):
     shared = prose(7, 70)
     texts = [f"{prose(10 + i, 60)} {shared} {prose(40 + i, 60)}" for i in range(4)] + [prose(80, 200), *ODD]
@@ -291,6 +309,23 @@ def test_main_text_leaves_out_boilerplate():
     assert [extract.main_text(p) for p in (None, "", "<p>", "<!-- x")] == [""] * 4
 
 
+def test_an_article_survives_the_class_names_around_it():
+    body = "".join(f"<p>{prose(i, 40)}</p>" for i in range(4))
+    want = "\n\n".join(prose(i, 40) for i in range(4))
+    extra = f"<div class='comments'><p>{prose(8, 60)}</p></div><nav>Home, News</nav>"
+    for wrapper in ("content has-sidebar", "post no-comments", "entry social-history", "layout with-footer"):
+        assert extract.main_text(f"<body><div class='{wrapper}'><article>{body}{extra}</article></div></body>") == want
+        assert extract.main_text(f"<body><div class='{wrapper}'>{body}{extra}</div><p>Impressum</p></body>") == want
+    assert extract.main_text(f"<form><article>{body}</article><button>Send</button></form>") == want
+
+
+def test_deeply_nested_pages_take_linear_time():
+    for opened in ("<div>", "<span>", "<div>x</p></section>", "<div><header>y"):
+        start = time.process_time()
+        extract.main_text(opened * 40_000)
+        assert time.process_time() - start < 3
+
+
 def test_positive_unlabelled_learning_separates_the_classes():
     rng = np.random.default_rng(3)
     draw = lambda n, at: np.column_stack([rng.normal(at, 1, n), np.ones(n)])
