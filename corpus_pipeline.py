@@ -19,34 +19,43 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return quality_rules.keep_good(docs)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each near-duplicate class; of repeated rows, one.
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` as (doc_id, text, row): an id of its own for every row, and all its columns in ``row``.
 
-    Rows without an id belong to no class that could name them, so they stay
-    unless a document with an id has the same text.
+    A document that has no id, or shares it with another row, gets a new one above all
+    others. The ids are written, so they stay the same wherever they are read.
     """
-    classes = near_duplicates.near_duplicate_classes(docs)
-    first = classes.where("doc_id = class_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    copy = F.md5(F.coalesce("text", F.lit(""))).alias("_copy")
-    named = docs.where("doc_id is not null").select(copy).distinct()
-    unnamed = docs.where("doc_id is null").select("*", copy).join(named, "_copy", "left_anti")
-    return kept.union(unnamed.select(*docs.columns))
+    columns = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1 and doc_id is not null")
+    shared = shared.select("doc_id", F.lit(True).alias("shared"))
+    own = F.when(F.col("shared").isNull(), F.col("doc_id"))
+    new = F.monotonically_increasing_id() + F.lit(2**62)
+    return reliable_checkpoint(
+        docs.select("doc_id", "text", columns).join(shared, "doc_id", "left").select(F.coalesce(own, new).alias("doc_id"), "text", "row")
+    )
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the first document of each near-duplicate class; of repeated rows, one."""
+    rows = _with_row_ids(docs)
+    classes = near_duplicates.near_duplicate_classes(rows)
+    return rows.join(classes.where("doc_id = class_id"), "doc_id", "left_semi").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut every passage of 50 or more words that an earlier document has."""
-    passages = repeated_passages.repeated_passages(docs)
-    changed = repeated_passages.without_passages(docs, passages)
-    if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed
+    rows = _with_row_ids(docs)
+    changed = repeated_passages.without_passages(rows, repeated_passages.repeated_passages(rows))
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    columns = (new.get(f.name, F.col("row")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema)
+    return changed.select(*columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    rows = _with_row_ids(docs)
+    leaks = decontaminate.find_leaks(rows, table(spark, folder, "benchmark"))
+    return rows.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select("row.*")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
