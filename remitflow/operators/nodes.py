@@ -127,23 +127,16 @@ def node_at_index(idx: Column) -> Column:
 def route(requests: DataFrame, width: int) -> DataFrame:
     """Gateway routing: explicit node, else key hash mod 3, else round robin.
 
-    Requests without node and key take the nodes in turn in ``seq`` order;
-    their rank among themselves comes from the skew-safe running count.
+    Requests without node and key take the nodes in turn in ``seq`` order; only
+    these few are ranked, by the skew-safe running count.
     """
     explicit = has_text("node_id")
     keyed = has_text("idempotency_key")
     by_hash = node_at_index(F.pmod(java_string_hash("idempotency_key"), F.lit(3)))
-    flagged = requests.withColumn("__rr", F.when(~explicit & ~keyed, F.lit(1)))
-    ranked = prefix.running(
-        flagged, [], "seq", [prefix.Running("__rr_rank", "count", F.col("__rr"))], width, inclusive=False
-    )
-    n = len(config.GATEWAY_NODES)
-    return ranked.withColumn(
-        "target_node",
-        F.when(explicit, F.col("node_id"))
-        .when(keyed, by_hash)
-        .otherwise(node_at_index(F.pmod(F.col("__rr_rank"), F.lit(n)))),
-    ).drop("__rr", "__rr_rank")
+    known = requests.where(explicit | keyed).withColumn("target_node", F.when(explicit, F.col("node_id")).otherwise(by_hash))
+    in_turn = prefix.positions(requests.where(~explicit & ~keyed), [], "seq", width, "__rank")
+    turn = node_at_index(F.pmod(F.col("__rank"), F.lit(len(config.GATEWAY_NODES))))
+    return known.unionByName(in_turn.withColumn("target_node", turn).drop("__rank"))
 
 
 def affinity(requests: DataFrame, configured: str | None = None) -> DataFrame:

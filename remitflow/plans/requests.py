@@ -298,6 +298,34 @@ def dedup_event_time_ttl(spark: SparkSession, base: str) -> DataFrame:
     return dedup.event_time_ttl(requests(spark, base))
 
 
+def dedup_window_sizing(spark: SparkSession, base: str, hours: tuple[int, ...] = (1, 6, 12, 24, 48, 72)) -> DataFrame:
+    """Deduplication windows of several lengths: what each lets through against the claims it has to hold."""
+    r = reliable_checkpoint(requests(spark, base).select("seq", "idempotency_key", "event_time_ms", "processing_time_ms", "amount"))
+    found = None
+    for length in hours:
+        row = dedup.window_sizing(r, length * 3_600_000).select(F.lit(length).alias("window_hours"), "*")
+        found = row if found is None else found.unionByName(row)
+    return found
+
+
+def window_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Windows that late requests changed after they were published: first figures, final ones, last correction.
+
+    A window is published once the watermark has passed its end; what comes for it
+    after that is a correction.
+    """
+    r = metrics.with_window(_flags(spark, base))
+    correction = F.col("watermark_ms") >= F.col("window_end_ms")
+    key = F.when(has_text("idempotency_key"), F.col("idempotency_key"))
+    return r.groupBy("window_start_ms").agg(
+        F.count_if(~correction).alias("published_requests"),
+        F.count(F.lit(1)).alias("final_requests"),
+        F.count_distinct(F.when(~correction, key)).alias("published_keys"),
+        F.count_distinct(key).alias("final_keys"),
+        F.max(F.when(correction, F.col("seq"))).alias("last_correction_seq"),
+    ).where("last_correction_seq is not null")
+
+
 def clamp_run_settings(spark: SparkSession, base: str) -> DataFrame:
     """Effective benchmark settings: defaulted and clamped into range."""
     from remitflow.functions.columns import clamp

@@ -134,11 +134,9 @@ def balance_invariants(spark: SparkSession, base: str) -> DataFrame:
     ).first()
     below = ledger.balance_floor_breaches(st.decisions, acc, st.width).count()
     eos_ok = st.decisions.where((F.col("status") == S.SUCCESS) & (F.col("mode") == config.EOS) & F.col("key").isNotNull())
-    held = prefix.running(
-        eos_ok.select("key", "seq", "exp"), ["key"], "seq", [prefix.Running("prev_exp", "last", F.col("exp"))],
-        st.width, inclusive=False, null_safe=False,
-    )
-    doubles = held.where(F.col("prev_exp") > F.col("seq")).count()
+    later = eos_ok.select("key", F.col("seq").alias("later_seq"))
+    # a key succeeds again only after its claim has expired, so it has few successes
+    doubles = eos_ok.select("key", "seq", "exp").join(later, "key").where("later_seq > seq and later_seq < exp").count()
     return spark.createDataFrame(
         [(totals["opening_total"], totals["closing_total"], below, doubles)],
         "opening_total decimal(38,2), closing_total decimal(38,2), below_floor bigint, double_claims bigint",

@@ -127,3 +127,45 @@ def test_primary_node_shows_its_own_balances(spark, folder):
     up = sm.status_at(roster, sm.toggle_times(roster, toggles), "NODE_A", 2**62) == "ACTIVE"
     want = {a: (balances.get(("NODE_A", a), opening),) for a, opening in accounts.items()} if up else {}
     assert found(settlement.gateway_balances(spark, base)) == want
+
+
+def _event_time(r):
+    return r["event_time_ms"] if r["event_time_ms"] is not None else r["processing_time_ms"]
+
+
+@FOLDERS
+def test_deduplication_windows_of_several_lengths(spark, folder):
+    rows = sm.distinct_by_seq(sm.load_inputs(None, data_dir(folder))[0])
+    want = {}
+    for hours in (6, 24):
+        held, charged, success, peak = {}, defaultdict(list), 0, 0
+        for r in rows:
+            key, et = r["idempotency_key"], _event_time(r)
+            held = {k: t for k, t in held.items() if t >= et - hours * 3_600_000}
+            if key not in held or not sm.has_text(key):
+                success += 1
+                if sm.has_text(key):
+                    held[key] = et
+                    charged[key].append(max(r["amount"] or ZERO, ZERO))
+            peak = max(peak, len(held))
+        again = [amounts[1:] for amounts in charged.values() if len(amounts) > 1]
+        want[hours] = (success, len(rows) - success, len(again), sum(map(sum, again), ZERO), peak)
+    assert found(requests.dedup_window_sizing(spark, data_dir(folder), (6, 24))) == want
+
+
+@FOLDERS
+def test_corrections_of_published_windows(spark, folder):
+    rows = sm.distinct_by_seq(sm.load_inputs(None, data_dir(folder))[0])
+    published, final, last, latest = defaultdict(list), defaultdict(list), {}, -(2**62)
+    for r in rows:
+        window, key = _event_time(r) // 10_000 * 10_000, r["idempotency_key"]
+        key = key if sm.has_text(key) else None
+        final[window].append(key)
+        if latest - 2000 >= window + 10_000:
+            last[window] = r["seq"]
+        else:
+            published[window].append(key)
+        latest = max(latest, _event_time(r))
+    keys = lambda found: len(set(found) - {None})
+    want = {w: (len(published[w]), len(final[w]), keys(published[w]), keys(final[w]), seq) for w, seq in last.items()}
+    assert found(requests.window_corrections(spark, data_dir(folder))) == want
