@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from remitflow.llm.components import component_of
 from remitflow.llm.textarrays import Texts, mix, slices
-from remitflow.session import reliable_checkpoint
+from remitflow.session import intermediate_tables, reliable_checkpoint
 
 WINDOW_WORDS = 5
 SIMILARITY = 0.8
@@ -128,6 +128,11 @@ def near_duplicate_classes(
     copies of each other. Repeated rows give repeated rows. A row without an id
     gets the class of its text, or null if no row with an id has that text.
     """
+    with intermediate_tables(docs.sparkSession):
+        return reliable_checkpoint(_classes(docs, id_column, text_column, similarity), keep=True)
+
+
+def _classes(docs: DataFrame, id_column: str, text_column: str, similarity: float) -> DataFrame:
     band_keys = F.arrow_udf(_band_keys, "array<bigint>")
     same = F.arrow_udf(_similarities, "double")
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from remitflow.llm.textarrays import Texts, slices
-from remitflow.session import reliable_checkpoint
+from remitflow.session import intermediate_tables, reliable_checkpoint
 
 MIN_WORDS = 50
 GRAM = 26
@@ -97,10 +97,21 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     repeated rows count once.
     """
     rows = docs.where("doc_id is not null").select("doc_id", "text")
-    places = reliable_checkpoint(rows.mapInArrow(_positions, "doc_id bigint, at int, gram bigint"))
-    grams = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    by_doc = places.join(grams, "gram").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
-    runs = reliable_checkpoint(rows.join(by_doc, "doc_id").select("doc_id", "text", "places").mapInArrow(_runs, RUNS))
+    with intermediate_tables(docs.sparkSession):
+        return reliable_checkpoint(_spans(_recurring_runs(rows)), keep=True)
+
+
+def _recurring_runs(rows: DataFrame) -> DataFrame:
+    """Every run of words around the places that several texts or parts of texts share."""
+    with intermediate_tables(rows.sparkSession):
+        places = reliable_checkpoint(rows.mapInArrow(_positions, "doc_id bigint, at int, gram bigint"))
+        grams = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+        by_doc = reliable_checkpoint(places.join(grams, "gram").groupBy("doc_id").agg(F.collect_set("at").alias("places")), keep=True)
+    return reliable_checkpoint(rows.join(by_doc, "doc_id").select("doc_id", "text", "places").mapInArrow(_runs, RUNS))
+
+
+def _spans(runs: DataFrame) -> DataFrame:
+    """The stretches that repeated ``runs`` cover in each document."""
     here = F.struct("doc_id", "start_word")
     copies = runs.groupBy("run").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first <> last")
     later = here != F.col("first")
