@@ -22,17 +22,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def _with_row_ids(docs: DataFrame) -> DataFrame:
     """``docs`` as (doc_id, text, row): an id of its own for every row, and all its columns in ``row``.
 
-    A document that has no id, or shares it with another row, gets a new one above all
-    others. The ids are written, so they stay the same wherever they are read.
+    Where documents have no id or share one, these get new ones above all others, and
+    the rows are written once, so that the new ids are the same wherever they are read.
     """
-    columns = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1 and doc_id is not null")
-    shared = shared.select("doc_id", F.lit(True).alias("shared"))
-    own = F.when(F.col("shared").isNull(), F.col("doc_id"))
+    rows = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1 or doc_id is null")
+    unclear = reliable_checkpoint(unclear.select("doc_id", F.lit(True).alias("unclear")))
+    if unclear.isEmpty():
+        return rows
+    own = F.when(F.col("unclear").isNull(), F.col("doc_id"))
     new = F.monotonically_increasing_id() + F.lit(2**62)
-    return reliable_checkpoint(
-        docs.select("doc_id", "text", columns).join(shared, "doc_id", "left").select(F.coalesce(own, new).alias("doc_id"), "text", "row")
-    )
+    return reliable_checkpoint(rows.join(unclear, "doc_id", "left").select(F.coalesce(own, new).alias("doc_id"), "text", "row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ from contextvars import ContextVar
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-_STEPS: ContextVar[list | None] = ContextVar("steps", default=None)
+# paths written in each open block of intermediate_tables, the innermost last
+_BLOCKS: ContextVar[tuple[list[str], ...]] = ContextVar("blocks", default=())
 
 
 def build_session(master: str = "local[*]", app: str = "remitflow", **conf) -> SparkSession:
@@ -61,13 +62,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 @contextmanager
 def intermediate_tables(spark: SparkSession):
-    """Delete the tables that :func:`reliable_checkpoint` wrote in this block once it ends, but for those to keep."""
+    """Delete the tables that :func:`reliable_checkpoint` wrote in this block once it ends.
+
+    Those to keep stay; inside another block, they belong to that one.
+    """
     paths: list[str] = []
-    outer = _STEPS.set(paths)
+    outer = _BLOCKS.set((*_BLOCKS.get(), paths))
     try:
         yield
     finally:
-        _STEPS.reset(outer)
+        _BLOCKS.reset(outer)
         for name in paths:
             path = spark._jvm.org.apache.hadoop.fs.Path(name)
             path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
@@ -84,8 +88,8 @@ def reliable_checkpoint(df, keep: bool = False):
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    steps = _STEPS.get()
-    if steps is not None and not keep:
-        steps.append(path)
+    owners = _BLOCKS.get()[:-1] if keep else _BLOCKS.get()
+    if owners:
+        owners[-1].append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
