@@ -104,10 +104,13 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 def _recurring_runs(rows: DataFrame) -> DataFrame:
     """Every run of words around the places that several texts or parts of texts share."""
     with intermediate_tables(rows.sparkSession):
-        places = reliable_checkpoint(rows.mapInArrow(_positions, "doc_id bigint, at int, gram bigint"))
-        grams = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-        by_doc = reliable_checkpoint(places.join(grams, "gram").groupBy("doc_id").agg(F.collect_set("at").alias("places")), keep=True)
-    return reliable_checkpoint(rows.join(by_doc, "doc_id").select("doc_id", "text", "places").mapInArrow(_runs, RUNS))
+        with intermediate_tables(rows.sparkSession):
+            places = reliable_checkpoint(rows.mapInArrow(_positions, "doc_id bigint, at int, gram bigint"))
+            grams = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+            by_doc = places.join(grams, "gram").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
+            by_doc = reliable_checkpoint(by_doc, keep=True)
+        runs = rows.join(by_doc, "doc_id").select("doc_id", "text", "places").mapInArrow(_runs, RUNS)
+        return reliable_checkpoint(runs, keep=True)
 
 
 def _spans(runs: DataFrame) -> DataFrame:
