@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitflow import config
@@ -16,6 +16,7 @@ from remitflow.functions.columns import (
 )
 from remitflow.operators import prefix
 from remitflow.operators.percentiles import exact_percentiles
+from remitflow.operators.quantiles import with_running_percentile
 from remitflow.operators.settlement import DUPLICATE_REJECTED, ERROR, REJECTED, SUCCESS
 
 
@@ -23,10 +24,6 @@ def _one_if(c):
     return F.when(c, F.lit(1))
 
 
-def _one_or_zero(c):
-    return F.when(c, F.lit(1)).otherwise(F.lit(0))
-
-
 def is_delayed(position, max_in_flight: int = config.MAX_IN_FLIGHT):
     """Whether the request at a 0-based position meets the bound of requests in flight."""
     return F.pmod(position, F.lit(max_in_flight + 1)) == F.lit(max_in_flight)
@@ -179,46 +176,42 @@ def progress(runs: DataFrame, width: int) -> DataFrame:
     return counted.join(totals, "mode").withColumn("percent", round2(F.col("index") * 100 / F.col("n")))
 
 
-def _running_p95(pdf):
-    import pandas as pd
-
-    from remitflow.operators.quantiles import running_percentile
-
-    pdf = pdf.sort_values("seq")
-    return pd.DataFrame(
-        {"mode": pdf["mode"], "seq": pdf["seq"], "p95_raw": running_percentile(pdf["elapsed_ms"], 0.95)}
-    )
-
-
-def window_progress(runs: DataFrame, width_ms: int = config.WINDOW_MS) -> DataFrame:
+def window_progress(runs: DataFrame, width: int, width_ms: int = config.WINDOW_MS) -> DataFrame:
     """After each row, the running figures of the window it falls in.
 
-    Counts, sums and the mean grow incrementally over the window frame. The
-    running p95 comes from prefix quantiles, O(n log n) for each (mode, window);
-    Spark's percentile over a frame would sort its values again for every row.
+    No task holds more than a part of a window: the counts and sums come from a
+    two-level running scan with buckets of ``width``, the p95 from
+    :func:`with_running_percentile`. A key counts where it comes first.
     """
+    window = ["mode", "window_start_ms"]
     w = with_window(runs, width_ms)
-    frame = Window.partitionBy("mode", "window_start_ms").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    key = F.when(has_text("idempotency_key"), F.col("idempotency_key"))
-    first_of_key = F.row_number().over(Window.partitionBy("mode", "window_start_ms", key).orderBy("seq")) == 1
-    i = _one_or_zero
-    out = w.withColumn("__first", first_of_key & key.isNotNull()).select(
-        "mode",
-        "seq",
-        "window_start_ms",
-        F.count(F.lit(1)).over(frame).alias("total"),
-        F.sum(i(F.col("__first"))).over(frame).alias("unique_keys"),
-        F.sum(i(F.col("status") == SUCCESS)).over(frame).alias("success"),
-        F.sum(i(F.col("status") == DUPLICATE_REJECTED)).over(frame).alias("duplicates"),
-        F.sum(i(F.col("late"))).over(frame).alias("late"),
-        round2(F.coalesce(F.avg("elapsed_ms").over(frame), F.lit(0.0))).alias("avg_latency_ms"),
+    first = w.where(has_text("idempotency_key")).groupBy(*window, "idempotency_key").agg(F.min("seq").alias("seq"))
+    p95 = with_running_percentile(w, window, "seq", "elapsed_ms", 0.95, "p95_raw")
+    rows = (
+        w.select(*window, "seq", "status", "late", "elapsed_ms")
+        .join(first.select(*window, "seq", F.lit(True).alias("new_key")), [*window, "seq"], "left")
+        .join(p95, [*window, "seq"], "left")
     )
-    p95 = (
-        w.select("mode", "window_start_ms", "seq", "elapsed_ms")
-        .groupBy("mode", "window_start_ms")
-        .applyInPandas(_running_p95, "mode string, seq long, p95_raw double")
+    counted = prefix.running(
+        rows,
+        window,
+        "seq",
+        [
+            prefix.Running("total", "count", F.lit(1)),
+            prefix.Running("unique_keys", "count", F.col("new_key")),
+            prefix.Running("success", "count", _one_if(F.col("status") == SUCCESS)),
+            prefix.Running("duplicates", "count", _one_if(F.col("status") == DUPLICATE_REJECTED)),
+            prefix.Running("late_rows", "count", _one_if(F.col("late"))),
+            prefix.Running("latency_sum", "sum", F.col("elapsed_ms")),
+            prefix.Running("latencies", "count", F.col("elapsed_ms")),
+            prefix.Running("p95_last", "last", F.col("p95_raw")),
+        ],
+        width,
+        inclusive=True,
+        null_safe=False,
     )
-    return out.join(p95, ["mode", "seq"]).select(
-        "mode", "seq", "window_start_ms", "total", "unique_keys", "success", "duplicates", "late", "avg_latency_ms",
-        round2(F.coalesce(F.col("p95_raw"), F.lit(0.0))).alias("p95_latency_ms"),
+    return counted.select(
+        "mode", "seq", "window_start_ms", "total", "unique_keys", "success", "duplicates", F.col("late_rows").alias("late"),
+        round2(F.col("latency_sum") / F.greatest("latencies", F.lit(1))).alias("avg_latency_ms"),
+        round2(F.coalesce("p95_last", F.lit(0.0))).alias("p95_latency_ms"),
     )
