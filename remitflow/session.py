@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # paths written in each open block of intermediate_tables, the innermost last
 _BLOCKS: ContextVar[tuple[list[str], ...]] = ContextVar("blocks", default=())
 
@@ -85,11 +86,18 @@ def reliable_checkpoint(df, keep: bool = False):
     optimizer the real size of the data: a checkpointed plan keeps the size
     estimate of the plan it came from, which compounds over iterations. Inside
     :func:`intermediate_tables`, the table goes at the end of the block unless ``keep``.
+    The shuffle files behind the table are deleted as soon as it is written; Spark
+    else keeps them until the JVM of the driver collects garbage.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
     owners = _BLOCKS.get()[:-1] if keep else _BLOCKS.get()
     if owners:
         owners[-1].append(path)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
     return spark.read.parquet(path)
