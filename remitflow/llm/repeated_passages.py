@@ -117,6 +117,7 @@ def _spans(runs: DataFrame) -> DataFrame:
     """The stretches that repeated ``runs`` cover in each document."""
     here = F.struct("doc_id", "start_word")
     copies = runs.groupBy("run").agg(F.min(here).alias("first"), F.max(here).alias("last")).where("first <> last")
+    copies = reliable_checkpoint(copies)  # its shuffle is gone before the runs are shuffled again
     later = here != F.col("first")
     spans = runs.join(copies, "run").select(
         "doc_id", "start_word", (F.col("start_word") + MIN_WORDS).alias("end_word"),
