@@ -4,18 +4,18 @@ A document is the set of its five-word windows; how often one occurs does not
 matter. ProbMinHash gives signatures whose parts agree with a probability equal
 to the Jaccard similarity of two such sets. Documents that agree in a band of
 parts are candidates, and the windows of both texts decide. Each is compared
-with one pivot of its band first, which joins most copies. Bands that still hold
-several classes get more pivots every turn, until every two members are in one
-class or have been compared.
+with the pivot of its band first, which joins most copies. Bands that still hold
+several classes often hold edited copies of one text, just under the limit. Their
+members are described by what differs from the windows that most of them have:
+small differences make two texts near duplicates without a comparison, and large
+ones only if they share enough of them, which an equi join finds.
 """
 
 from __future__ import annotations
 
-import itertools
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from remitflow.llm.components import component_of
 from remitflow.llm.textarrays import Texts, mix, slices
@@ -25,8 +25,9 @@ WINDOW_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 30
 BAND_PARTS = 5
-#: How many times as many pivots a band gets in the next turn.
-MORE_PIVOTS = 8
+#: Texts of a group that decide which windows are usual in it. Any choice gives the same links.
+CENTRE_TEXTS = 15
+_ROUNDING = 1e-6
 _HASH_BITS = np.uint64(44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -115,6 +116,93 @@ def _similarities(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(out)
 
 
+def _windows(column: pa.Array) -> pa.Array:
+    """The distinct windows of every text, in order of their hashes."""
+    out = []
+    for texts in slices(column):
+        rows, items = distinct_windows(texts)
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
+        out.append(pa.ListArray.from_arrays(offsets, items.view(np.int64)))
+    return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
+
+
+def _differences(column: pa.Array, usual: pa.Array) -> pa.Array:
+    """Per text, its number of windows, and those that only it or only ``usual`` has; its own come first."""
+    sizes, lengths, found = [], [], [np.zeros(0, np.int64)]
+    for own, centre in zip(_windows(column), usual):
+        own, centre = own.values.to_numpy(), np.sort(centre.values.to_numpy())
+        added = np.setdiff1d(own, centre, assume_unique=True)
+        missing = np.setdiff1d(centre, own, assume_unique=True)
+        sizes.append(len(own))
+        lengths.append(len(added) + len(missing))
+        found += [added, missing]
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    rest = pa.ListArray.from_arrays(offsets, np.concatenate(found))
+    return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), rest], ["size", "rest"])
+
+
+def _usual_windows(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """(pivot, usual): the windows that more than half of up to CENTRE_TEXTS texts of a group have."""
+    order = Window.partitionBy("pivot").orderBy(F.xxhash64("id"), "id")
+    some = groups.select("pivot", "id", F.row_number().over(order).alias("n")).where(F.col("n") <= CENTRE_TEXTS)
+    windows = some.join(texts, "id").select("pivot", F.explode(F.arrow_udf(_windows, "array<bigint>")("text")).alias("window"))
+    times = windows.groupBy("pivot", "window").agg(F.count("*").alias("times"))
+    usual = times.join(some.groupBy("pivot").agg(F.max("n").alias("n")), "pivot").where("2 * times > n")
+    return usual.groupBy("pivot").agg(F.collect_list("window").alias("usual"))
+
+
+def _links_by_difference(groups: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that join all near duplicates of different classes in ``groups`` (pivot, id, class).
+
+    Two sets are similar enough if at most a share ``allowed`` of both sizes
+    differs. What differs between two texts is what differs between each and the
+    usual windows, less twice what these differences share. The ``room`` of a text
+    is its allowed share less its own differences. Two texts whose rooms add up to
+    0 or more are near duplicates; others must share half of what is lacking. The
+    text with the most room joins all that have a partner of the first kind.
+    """
+    allowed = (1 - similarity) / (1 + similarity)
+    differences = F.arrow_udf(_differences, "struct<size:int,rest:array<bigint>>")
+    usual = F.coalesce("usual", F.array().cast("array<bigint>"))
+    described = reliable_checkpoint(
+        groups.join(texts, "id")
+        .join(_usual_windows(groups, texts), "pivot", "left")
+        .select("pivot", "id", "class", differences("text", usual).alias("d"))
+        .select("pivot", "id", "class", "d.rest", (F.col("d.size") * allowed - F.size("d.rest")).alias("room"))
+    )
+    most = described.groupBy("pivot").agg(F.max(F.struct("room", "id")).alias("most"))
+    far = F.col("room") + F.col("most.room") < -_ROUNDING
+    placed = described.join(most, "pivot").withColumn("far", far)
+    near = placed.where("not far and id <> most.id").select(F.col("id").alias("a"), F.col("most.id").alias("b"))
+
+    # a pair shares a difference early enough in both lists for the rest to hold all that it must share
+    far_most = placed.where("far").groupBy("pivot").agg(F.max("room").alias("far_room"))
+    lacking = -(F.col("room") + F.when(F.col("far"), F.col("most.room")).otherwise(F.col("far_room")))
+    early = F.floor(F.size("rest") - lacking / 2 + _ROUNDING).cast("int") + 1
+    keys = (
+        placed.join(far_most, "pivot")
+        .select("pivot", "id", "class", "far", "room", F.size("rest").alias("n"), F.slice("rest", 1, F.greatest(early, F.lit(0))).alias("early"))
+        .select("pivot", "id", "class", "far", "room", "n", F.posexplode("early").alias("at", "window"))
+        .select("pivot", "window", "id", "class", "far", "room", (F.col("n") - F.col("at")).alias("left"))
+    )
+    shared = keys.groupBy("pivot", "window").agg(F.count("*").alias("n"), F.max("far").alias("any_far")).where("n > 1 and any_far")
+    keys = reliable_checkpoint(keys.join(shared.select("pivot", "window"), ["pivot", "window"]))
+    other = keys.select("pivot", "window", *(F.col(c).alias(f"to_{c}") for c in ("id", "class", "far", "room", "left")))
+    pairs = (
+        keys.where("far")
+        .join(other, ["pivot", "window"])
+        .where("class <> to_class and (not to_far or id < to_id)")
+        .where(2 * F.least("left", "to_left") + F.col("room") + F.col("to_room") >= -_ROUNDING)
+        .select("pivot", "id", "to_id")
+        .distinct()
+    )
+    one = described.select("pivot", "id", "rest", "room")
+    two = described.select("pivot", F.col("id").alias("to_id"), F.col("rest").alias("to_rest"), F.col("room").alias("to_room"))
+    linked = 2 * F.size(F.array_intersect("rest", "to_rest")) + F.col("room") + F.col("to_room") >= -_ROUNDING
+    compared = reliable_checkpoint(pairs).join(one, ["pivot", "id"]).join(two, ["pivot", "to_id"]).where(linked)
+    return near.union(compared.select("id", "to_id"))
+
+
 def near_duplicate_classes(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", similarity: float = SIMILARITY
 ) -> DataFrame:
@@ -141,37 +229,23 @@ def _classes(docs: DataFrame, id_column: str, text_column: str, similarity: floa
         signed.groupBy("copy").agg(F.min("id").alias("first"), F.min_by("keys", "id").alias("keys"))
     )
     bands = first.where("first is not null").select(F.col("first").alias("id"), F.explode("keys").alias("key"))
-    shared = bands.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = reliable_checkpoint(bands.join(shared, "key"))
-    texts = reliable_checkpoint(rows.join(members.select("id").distinct(), "id", "left_semi"))
-    links, classes = None, texts.select("id", F.col("id").alias("component")).limit(0)
-    for turn in itertools.count():
-        known = members.join(classes, "id", "left").select("id", "key", F.coalesce("component", "id").alias("class"))
-        mixed = (
-            known.groupBy("key")
-            .agg(F.count("*").alias("n"), F.min("id").alias("least"), F.min("class").alias("a"), F.max("class").alias("b"))
-            .where("a <> b")
-        )
-        # the same documents are pivots in all their bands, so fewer pairs come up twice
-        chosen = F.pmod(F.xxhash64("id", F.lit(turn)), "n") < MORE_PIVOTS**turn if turn else F.col("id") == F.col("least")
-        known = reliable_checkpoint(known.join(mixed, "key").select("id", "key", "class", chosen.alias("pivot")))
-        if known.isEmpty():
-            break
-        pivots = known.where("pivot").select("key", F.col("id").alias("to"), F.col("class").alias("to_class"))
-        pairs = reliable_checkpoint(
-            known.join(pivots, "key").where("class <> to_class and (not pivot or id < to)").select("id", "to").distinct()
-        )
-        found = reliable_checkpoint(
-            pairs.join(texts, "id")
-            .join(texts.select(F.col("id").alias("to"), F.col("text").alias("other")), "to")
-            .where(same("text", "other") >= similarity)
-            .select(F.col("id").alias("a"), F.col("to").alias("b"))
-        )
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            classes = component_of(links)
-        # a pivot has met all other members
-        members = known.where("not pivot").select("id", "key")
+    shared = bands.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
+    members = reliable_checkpoint(bands.join(shared.drop("n"), "key").where("id <> pivot"))
+    pairs = reliable_checkpoint(members.select("id", "pivot").distinct())
+    used = pairs.select("id").union(pairs.select("pivot")).distinct()
+    texts = reliable_checkpoint(rows.join(used, "id", "left_semi"))
+    links = reliable_checkpoint(
+        pairs.join(texts, "id")
+        .join(texts.select(F.col("id").alias("pivot"), F.col("text").alias("other")), "pivot")
+        .where(same("text", "other") >= similarity)
+        .select(F.col("id").alias("a"), F.col("pivot").alias("b"))
+    )
+    classes = component_of(links)
+    known = members.join(classes, "id", "left").withColumn("class", F.coalesce("component", "id"))
+    mixed = known.groupBy("key").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a <> b").select("key")
+    groups = reliable_checkpoint(known.join(mixed, "key").select("pivot", "id", "class").distinct())
+    if not groups.isEmpty():
+        classes = component_of(links.union(_links_by_difference(groups, texts, similarity)))
     named = first.join(classes, first["first"] == classes["id"], "left").select(
         "copy", F.coalesce("component", "first").alias("class_id")
     )
