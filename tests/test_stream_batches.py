@@ -98,6 +98,11 @@ def test_a_replay_over_a_new_base_settles_the_same(spark, tmp_path):
     base = data_dir("sf0.001")
     names = ("accounts", "processing_nodes", "node_toggles", "dedup_claims", "wal_journal")
     job = jobs.SettlementStream(*(table(spark, base, name) for name in names), str(tmp_path))
+    # claims made up for the test, on keys that no request has: they stay live, and no batch changes them
+    live = F.lit(2**42).alias("event_time_ms")
+    extra = spark.range(500).select(F.concat(F.lit("other-"), "id").alias("idempotency_key"), F.lit("SUCCESS").alias("result_status"),
+                                    F.lit("NODE_A").alias("node_id"), live, live.alias("processed_ms"), F.lit(None).cast("string").alias("result_data"))
+    job.claims = job.claims.drop("original_request").unionByName(extra)
     job.balance_state.every = job.claim_state.every = 2
     parts = list(_split(spark, base, 0.4, 0.7))
     for i in (0, 1, 1, 2):
