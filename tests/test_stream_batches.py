@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from remitflow.operators import settlement as settlement_rules
 from remitflow.plans import benchmark, settlement
 from remitflow.plans.context import requests, table
 from remitflow.sources.tables import SCHEMAS, table_version
@@ -117,3 +118,16 @@ def test_a_replay_over_a_new_base_settles_the_same(spark, tmp_path):
     held = job.balance_state.before(accounts.select("account_id", "opening_balance"), 3)
     closing = settlement.closing_balances(spark, base).select("account_id", "balance")
     assert sorted(map(tuple, held.select("account_id", "opening_balance").collect())) == sorted(map(tuple, closing.collect()))
+
+
+def test_claims_that_outlive_their_requests_need_no_lookup(spark, tmp_path, monkeypatch):
+    asked = []
+    lookup = settlement_rules.claim_expiry
+    monkeypatch.setattr(settlement_rules, "claim_expiry", lambda *args: asked.append(args) or lookup(*args))
+    job = jobs.DedupStream(str(tmp_path), window_ms=10_000)
+    key = F.concat(F.lit("k"), (F.col("seq") % 4).cast("string"))
+    job(_requests(spark, range(8)).withColumn("idempotency_key", key), 0)
+    job(_requests(spark, range(8, 12)).withColumn("idempotency_key", key), 1)
+    won = job.tables.all(spark, "statuses").where("status = 'SUCCESS'").select("seq").collect()
+    assert sorted(r["seq"] for r in won) == [0, 1, 2, 3]
+    assert not asked
