@@ -131,3 +131,11 @@ def test_claims_that_outlive_their_requests_need_no_lookup(spark, tmp_path, monk
     won = job.tables.all(spark, "statuses").where("status = 'SUCCESS'").select("seq").collect()
     assert sorted(r["seq"] for r in won) == [0, 1, 2, 3]
     assert not asked
+
+
+def test_late_requests_leave_few_files(spark, tmp_path):
+    job = jobs.WindowMetricStream(str(tmp_path))
+    hours = F.col("seq") * 3_600_000
+    job(_requests(spark, range(240)).withColumn("event_time_ms", hours).repartition(8), 0)  # ten days
+    assert len(list(tmp_path.glob("rows/batch_id=0/**/*.parquet"))) <= 10 * jobs.DAY_FILES
+    assert job.result(spark).count() == 240
