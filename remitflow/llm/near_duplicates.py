@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from remitflow.llm.components import component_of
+from remitflow.llm.joins import with_ids
 from remitflow.llm.textarrays import Texts, mix, slices
 from remitflow.session import intermediate_tables, reliable_checkpoint
 
@@ -28,9 +29,6 @@ BAND_PARTS = 5
 #: Texts of a group that decide which windows are usual in it. Any choice gives the same links.
 CENTRE_TEXTS = 15
 _ROUNDING = 1e-6
-#: Size of the filter that keeps most unneeded texts out of a shuffle: 8 MB, whatever the size of the corpus.
-FILTER_BITS = 1 << 26
-_BITMAP_BITS = 1 << 15
 _HASH_BITS = np.uint64(44)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -144,20 +142,6 @@ def _differences(column: pa.Array, usual: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), rest], ["size", "rest"])
 
 
-def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ``rows`` whose id is in ``ids``.
-
-    A bitmap of hashed ids goes to every task and removes most others before the
-    rows are shuffled for the exact join. Should the ids outgrow it, it removes fewer.
-    """
-    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
-    part, bit = F.floor(place / _BITMAP_BITS), place % _BITMAP_BITS
-    maps = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("bits"))
-    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    likely = rows.withColumn("part", part).join(F.broadcast(maps), "part").where(F.getbit(byte, (bit % 8).cast("int")) == 1)
-    return likely.select(rows.columns).join(ids, "id", "left_semi")
-
-
 def _usual_windows(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """(pivot, usual): the windows that more than half of up to CENTRE_TEXTS texts of a group have."""
     order = Window.partitionBy("pivot").orderBy(F.xxhash64("id"), "id")
@@ -249,7 +233,7 @@ def _classes(docs: DataFrame, id_column: str, text_column: str, similarity: floa
     shared = bands.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
     members = reliable_checkpoint(bands.join(shared.drop("n"), "key").where("id <> pivot"))
     pairs = reliable_checkpoint(members.select("id", "pivot").distinct())
-    texts = reliable_checkpoint(_with_ids(rows, pairs.select("id").union(pairs.select("pivot")).distinct()))
+    texts = reliable_checkpoint(with_ids(rows, pairs.select("id").union(pairs.select("pivot")), "id"))
     links = reliable_checkpoint(
         pairs.join(texts, "id")
         .join(texts.select(F.col("id").alias("pivot"), F.col("text").alias("other")), "pivot")
