@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from remitflow.llm import decontaminate, near_duplicates, packing, quality_rules, repeated_passages
+from remitflow.llm.joins import without_ids
 from remitflow.llm.queries import table, tokenizer_file
 from remitflow.session import reliable_checkpoint
 
@@ -39,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Keep the first document of each near-duplicate class; of repeated rows, one."""
     rows = _with_row_ids(docs)
     classes = near_duplicates.near_duplicate_classes(rows)
-    return rows.join(classes.where("doc_id = class_id"), "doc_id", "left_semi").select("row.*")
+    return without_ids(rows, classes.where("doc_id <> class_id"), "doc_id").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -55,7 +56,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop the documents that contain a benchmark item."""
     rows = _with_row_ids(docs)
     leaks = decontaminate.find_leaks(rows, table(spark, folder, "benchmark"))
-    return rows.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select("row.*")
+    return without_ids(rows, leaks, "doc_id").select("row.*")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from remitflow.llm.joins import left_join
 from remitflow.llm.textarrays import Texts, slices
 from remitflow.session import intermediate_tables, reliable_checkpoint
 
@@ -109,7 +110,8 @@ def _recurring_runs(rows: DataFrame) -> DataFrame:
             grams = places.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
             by_doc = places.join(grams, "gram").groupBy("doc_id").agg(F.collect_set("at").alias("places"))
             by_doc = reliable_checkpoint(by_doc, keep=True)
-        runs = rows.join(by_doc, "doc_id").select("doc_id", "text", "places").mapInArrow(_runs, RUNS)
+        placed = left_join(rows, by_doc, "doc_id").where("places is not null")
+        runs = placed.select("doc_id", "text", "places").mapInArrow(_runs, RUNS)
         return reliable_checkpoint(runs, keep=True)
 
 
@@ -156,6 +158,6 @@ def without_passages(docs: DataFrame, passages: DataFrame, text: str = "text") -
                 out.append(b"".join([*kept, data[here:]]).decode("utf-8", "replace"))
         return pa.array(out, pa.string())
 
-    joined = docs.join(spans, "doc_id", "left")
+    joined = left_join(docs, spans, "doc_id")
     changed = F.when(F.col("_cuts").isNull(), F.col(text)).otherwise(F.arrow_udf(cut, "string")(text, "_cuts"))
     return joined.withColumn(text, changed).select(*(F.col(f"`{c}`") for c in docs.columns))
