@@ -177,6 +177,19 @@ def test_both_modes_in_one_run_equal_separate_runs(spark, folder):
     assert got == want
 
 
+def test_both_modes_keep_their_positions_without_the_columns_left_out(spark):
+    """Made-up requests: the copies of both modes get their own outcomes, and carry no request id."""
+    rows = [_req(1, "A", "B", "60", "K1"), _req(2, "A", "B", "60", "K1"), _req(4, "B", "A", "150", "K2"), _req(7, "A", "B", "30", "K1")]
+    run = settle(*_frames(spark, rows, {"A": "100", "B": "0"}), SettleOptions(modes=("ALO", "EOS"), use_claims=False, leave_out=("request_id",)))
+    assert "request_id" not in run.decisions.columns
+    got = {(r.mode, r.seq): (r.status, r.holder_seq) for r in run.decisions.collect()}
+    duplicate = ("DUPLICATE_REJECTED", 1)
+    assert got == {
+        ("ALO", 1): ("SUCCESS", None), ("ALO", 2): ("ERROR", None), ("ALO", 4): ("ERROR", None), ("ALO", 7): ("SUCCESS", None),
+        ("EOS", 1): ("SUCCESS", None), ("EOS", 2): duplicate, ("EOS", 4): ("ERROR", None), ("EOS", 7): duplicate,
+    }
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_gateway_stats_sum_reachable_nodes(spark, folder):
     from remitflow.plans import settlement as plans
