@@ -55,7 +55,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
     rows = _with_row_ids(docs)
-    leaks = decontaminate.find_leaks(rows, table(spark, folder, "benchmark"))
+    # read twice by the join, but searched for once
+    leaks = reliable_checkpoint(decontaminate.find_leaks(rows, table(spark, folder, "benchmark")))
     return without_ids(rows, leaks, "doc_id").select("row.*")
 
 

@@ -181,6 +181,16 @@ def test_every_run_of_50_repeated_words_is_found_and_later_copies_go_whole(spark
     assert got == want
 
 
+def test_leaks_are_searched_for_once(spark, tmp_path):
+    """The join that drops documents reads the leaks twice, but must not read every text again for that."""
+    leak = prose(500, 40)
+    spark.createDataFrame([(1, leak)], "item_id bigint, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(1, prose(501, 60)), (2, leak)], "doc_id bigint, text string")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert "MapInArrow" not in clean._jdf.queryExecution().toString()
+    assert [r["doc_id"] for r in clean.collect()] == [1]
+
+
 def test_leaked_items_are_found_also_reworded(spark):
     items = [prose(i, 40) for i in range(8)]
     reworded = " ".join("so" if i % 9 == 4 else w for i, w in enumerate(items[3].split()))
